@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.plans import readings, windows
+from roadpulse.plans import readings, summaries, windows
 from roadpulse.sources.tables import read_messages
 
 
@@ -53,3 +53,74 @@ def network_congestion_timeline(spark: SparkSession, tables_dir: str) -> DataFra
 def top_delay_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten windows with the highest mean delay on each day."""
     return windows.top_delay_windows(window_features_batch(spark, tables_dir))
+
+
+def daily_point_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each point's day: readings, mean speed and ratio, mean and total delay, closures."""
+    return summaries.daily_point_summary(_feature_readings(spark, tables_dir))
+
+
+def hourly_congestion_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each point's typical day by UTC hour."""
+    return summaries.hourly_congestion_profile(_feature_readings(spark, tables_dir))
+
+
+def peak_hour_by_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each point's most congested hour of day."""
+    return summaries.peak_hour_by_point(hourly_congestion_profile(spark, tables_dir))
+
+
+def weekday_hour_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Network-wide congestion by day of week and hour."""
+    return summaries.weekday_hour_profile(_feature_readings(spark, tables_dir))
+
+
+def frc_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Speed, congestion and delay per road class."""
+    return summaries.frc_summary(_feature_readings(spark, tables_dir))
+
+
+def speed_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid speeds per point in 5 mph bins."""
+    return summaries.speed_histogram(_feature_readings(spark, tables_dir))
+
+
+def point_delay_rank_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points ranked by total delay each day."""
+    return summaries.point_delay_rank_daily(daily_point_summary(spark, tables_dir))
+
+
+def travel_time_index_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each point's daily travel time index, overall and at peak hours."""
+    return summaries.travel_time_index_daily(_feature_readings(spark, tables_dir))
+
+
+def window_feature_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily features by point, by road class and overall."""
+    return summaries.window_feature_rollup(_feature_readings(spark, tables_dir))
+
+
+def distinct_points_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct reporting points per hour."""
+    return summaries.distinct_points_per_hour(_feature_readings(spark, tables_dir))
+
+
+def speed_percentiles_by_point_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median, 85th and 95th percentile speeds per point and day."""
+    return summaries.speed_percentiles_by_point_day(_feature_readings(spark, tables_dir))
+
+
+def condition_label_disagreements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the banded ingest label and the threshold feature label compare."""
+    both = readings.banded_feature_readings(read_messages(spark, tables_dir))
+    return summaries.condition_label_disagreements(both)
+
+
+def point_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points whose static attributes disagree across readings."""
+    return summaries.point_attribute_drift(_feature_readings(spark, tables_dir))
+
+
+def latest_point_status_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each point's latest valid reading over the whole topic."""
+    return summaries.latest_point_status(_feature_readings(spark, tables_dir))
