@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.plans import readings, summaries, windows
-from roadpulse.sources.tables import read_messages
+from roadpulse.operators import cleaning
+from roadpulse.plans import episodes, points, readings, responses, summaries, topic_health, windows
+from roadpulse.sources.tables import read_messages, read_points, read_responses
 
 
 def _feature_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,3 +125,96 @@ def point_attribute_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_point_status_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each point's latest valid reading over the whole topic."""
     return summaries.latest_point_status(_feature_readings(spark, tables_dir))
+
+
+def configured_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct configured points after trimming, with their entry count."""
+    return points.configured_points(read_points(spark, tables_dir))
+
+
+def point_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every configured point with its valid readings and first and last time seen."""
+    configured = points.configured_points(read_points(spark, tables_dir))
+    return points.point_coverage(configured, _feature_readings(spark, tables_dir))
+
+
+def unknown_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Points that send valid readings but are not configured."""
+    configured = points.configured_points(read_points(spark, tables_dir))
+    return points.unknown_points(configured, _feature_readings(spark, tables_dir))
+
+
+def point_day_availability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per configured point and day, the share of 10-minute windows with a valid reading."""
+    configured = points.configured_points(read_points(spark, tables_dir))
+    return points.point_day_availability(configured, _feature_readings(spark, tables_dir))
+
+
+def topic_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Offset range, gaps and event-time range of each topic partition."""
+    return topic_health.topic_partition_summary(read_messages(spark, tables_dir))
+
+
+def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Redelivered copies and re-sent payloads per partition."""
+    return topic_health.duplicate_delivery_report(read_messages(spark, tables_dir))
+
+
+def key_point_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Record keys that differ from the payload point."""
+    return topic_health.key_point_mismatch(readings.raw_ingest(read_messages(spark, tables_dir)))
+
+
+def dedup_key_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct records that the clean ingest de-duplication would merge."""
+    return topic_health.dedup_key_collisions(cleaning.ingest_readings(read_messages(spark, tables_dir)))
+
+
+def late_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records more than 10 minutes behind the newest earlier record of their partition."""
+    return topic_health.late_readings(read_messages(spark, tables_dir))
+
+
+def message_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Records by fate under both validation profiles, per point and day."""
+    return topic_health.message_quality_report(readings.raw_ingest(read_messages(spark, tables_dir)))
+
+
+def condition_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Changes of a point's threshold label between consecutive readings."""
+    return episodes.condition_transitions(_feature_readings(spark, tables_dir))
+
+
+def closure_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of consecutive closed readings per point."""
+    return episodes.closure_episodes(_feature_readings(spark, tables_dir))
+
+
+def congestion_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Runs of heavy, stand-still or closed readings per point."""
+    return episodes.congestion_episodes(_feature_readings(spark, tables_dir))
+
+
+def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Reporting gaps longer than 30 minutes per point."""
+    return episodes.reading_gaps(_feature_readings(spark, tables_dir))
+
+
+def collect_flow_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted API answers as topic messages keyed by point."""
+    return responses.collect_flow_readings(read_responses(spark, tables_dir))
+
+
+def rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API answers that cannot become messages, with the reason."""
+    return responses.rejected_responses(read_responses(spark, tables_dir))
+
+
+def response_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted API answers as typed reading columns."""
+    return responses.response_readings(read_responses(spark, tables_dir))
+
+
+def response_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """API health per point and day."""
+    return responses.response_status_summary(read_responses(spark, tables_dir))
