@@ -10,11 +10,21 @@ blocks live in ``roadpulse.plans``, ``roadpulse.streaming`` and
 
 from __future__ import annotations
 
+import hashlib
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
+from roadpulse.models import delay, table
 from roadpulse.operators import cleaning
 from roadpulse.plans import episodes, points, readings, responses, summaries, topic_health, windows
-from roadpulse.sources.tables import read_messages, read_points, read_responses
+from roadpulse.plans import store
+from roadpulse.schemas import MODEL_TABLE_SCHEMA, WINDOW_FEATURE_SCHEMA
+from roadpulse.sources.tables import FLOW_MESSAGES, read_messages, read_points, read_responses
+from roadpulse.sources.topic import KafkaTopic, TopicFiles, read_topic_stream
+from roadpulse.streaming import queries, stateful
+from roadpulse.workspace import job_folder, materialize, run_folder
 
 
 def _feature_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -218,3 +228,232 @@ def response_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def response_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """API health per point and day."""
     return responses.response_status_summary(read_responses(spark, tables_dir))
+
+
+def build_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The delay-model table: one row per valid reading with trailing means and the label."""
+    return table.build_model_table(_feature_readings(spark, tables_dir))
+
+
+def _complete_model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return table.complete_rows(build_model_table(spark, tables_dir))
+
+
+def _digest(tables_dir: str) -> str:
+    return hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
+def model_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the delay model trained on ``tables_dir`` is saved, under the shared folder."""
+    return job_folder(spark, "models", f"delay_gbt-{_digest(tables_dir)}")
+
+
+def _train_and_save(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
+    # Training rows are written once, so the boosting iterations read files
+    # instead of re-parsing the topic, and a lost executor recomputes nothing.
+    rows = materialize(spark, _complete_model_rows(spark, tables_dir), "delay_training_rows")
+    model = delay.train(rows)
+    delay.save(model, model_path(spark, tables_dir))
+    return model, rows
+
+
+def _saved_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    try:
+        return delay.load(model_path(spark, tables_dir))
+    except Exception:
+        return _train_and_save(spark, tables_dir)[0]
+
+
+def train_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit and save the delay model; return each training row with its in-sample prediction."""
+    model, rows = _train_and_save(spark, tables_dir)
+    return delay.predict(model, rows).select("point", "event_time", "delay_seconds", "prediction")
+
+
+def score_delay_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted delay of every complete model-table row, with the saved model."""
+    model = _saved_model(spark, tables_dir)
+    scored = delay.predict(model, _complete_model_rows(spark, tables_dir))
+    return scored.select("point", "event_time", "prediction")
+
+
+def evaluate_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train before a cutoff, score after it, and compare with a constant baseline."""
+    rows = materialize(spark, _complete_model_rows(spark, tables_dir), "delay_evaluation_rows")
+    return delay.evaluate_after_cutoff(rows)
+
+
+def delay_model_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of split gain of each of the seven model inputs."""
+    return delay.feature_importance(spark, _saved_model(spark, tables_dir))
+
+
+def prediction_error_by_point(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """In-sample error of the delay model broken down by point."""
+    model = _saved_model(spark, tables_dir)
+    return delay.error_by_point(delay.predict(model, _complete_model_rows(spark, tables_dir)))
+
+
+def current_delay_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted current delay of each point from its latest complete model-table row."""
+    model = _saved_model(spark, tables_dir)
+    latest = table.latest_complete_rows(_complete_model_rows(spark, tables_dir))
+    return delay.predict(model, latest).select("point", "event_time", "delay_seconds", "prediction")
+
+
+# Streaming jobs. Each run gets its own folder under the shared checkpoint
+# folder for its checkpoint and sink; the ``run_*`` functions take a folder
+# so that a caller can stop a job and resume it on the same checkpoint.
+
+
+def topic_files(tables_dir: str) -> TopicFiles:
+    """The landed readings topic of ``tables_dir`` as a file-backed topic source."""
+    return TopicFiles(tables_dir, pattern=f"{FLOW_MESSAGES}.parquet")
+
+
+def _topic(spark: SparkSession, source: TopicFiles | KafkaTopic) -> DataFrame:
+    return read_topic_stream(spark, source)
+
+
+def run_window_features(
+    spark: SparkSession, source: TopicFiles | KafkaTopic, folder: str, available_now: bool = True
+) -> StreamingQuery:
+    """Append closed 10-minute windows to ``folder/table``; offsets and window state in ``folder/checkpoint``."""
+    stream = queries.window_features_stream(_topic(spark, source))
+    sink = queries.Sink("parquet", f"{folder}/table", f"{folder}/checkpoint")
+    if available_now:
+        return queries.run_to_end(stream, sink)
+    return queries.run(stream, sink, trigger=queries.FEATURE_TRIGGER)
+
+
+def read_feature_table(spark: SparkSession, folder: str) -> DataFrame:
+    """The window feature table, as committed by the stream's sink log."""
+    return spark.read.schema(WINDOW_FEATURE_SCHEMA).parquet(f"{folder}/table")
+
+
+def run_clean_ingest(
+    spark: SparkSession, source: TopicFiles | KafkaTopic, folder: str, available_now: bool = True
+) -> StreamingQuery:
+    """Clean ingest to ``folder/table``; offsets and de-duplication state in ``folder/checkpoint``."""
+    stream = queries.clean_ingest_stream(_topic(spark, source))
+    sink = queries.Sink("parquet", f"{folder}/table", f"{folder}/checkpoint")
+    if available_now:
+        return queries.run_to_end(stream, sink)
+    return queries.run(stream, sink)
+
+
+def read_clean_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/table")
+
+
+def window_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic into the window feature table; return the windows appended."""
+    folder = run_folder(spark, "window_features")
+    run_window_features(spark, topic_files(tables_dir), folder)
+    return read_feature_table(spark, folder)
+
+
+def feature_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read back, in one batch, the feature table the window stream committed."""
+    return window_features(spark, tables_dir)
+
+
+def clean_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream the topic through cleaning, validation and de-duplication."""
+    folder = run_folder(spark, "clean_ingest")
+    run_clean_ingest(spark, topic_files(tables_dir), folder)
+    return read_clean_ingest(spark, folder)
+
+
+def raw_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stream every topic record from the earliest offset as a flat reading row.
+
+    Each run uses a fresh checkpoint, so a restart reads from the start again.
+    """
+    folder = run_folder(spark, "raw_ingest")
+    stream = queries.raw_ingest_stream(_topic(spark, topic_files(tables_dir)))
+    queries.run_to_end(stream, queries.Sink("parquet", f"{folder}/table", f"{folder}/checkpoint"))
+    return spark.read.parquet(f"{folder}/table")
+
+
+def dedup_redeliveries_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid records with redelivered copies removed within a 10-minute event-time bound."""
+    folder = run_folder(spark, "dedup_redeliveries_bounded")
+    stream = queries.dedup_redeliveries_bounded_stream(_topic(spark, topic_files(tables_dir)))
+    queries.run_to_end(stream, queries.Sink("parquet", f"{folder}/table", f"{folder}/checkpoint"))
+    return spark.read.parquet(f"{folder}/table")
+
+
+def _last_batch(query: StreamingQuery) -> int:
+    progress = query.lastProgress
+    return -1 if progress is None else int(progress["batchId"])
+
+
+def latest_point_status(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Keep each point's latest valid reading up to date as readings stream in."""
+    folder = run_folder(spark, "latest_point_status")
+    handler = stateful.latest_status_handler(spark, folder)
+    q = stateful.run_batches(
+        _topic(spark, topic_files(tables_dir)), handler, f"{folder}/checkpoint", available_now=True
+    )
+    q.awaitTermination()
+    return stateful.read_status(spark, folder, _last_batch(q))
+
+
+def congestion_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts when a point turns stand-still or closed, keeping each point's last label across batches."""
+    folder = run_folder(spark, "congestion_alert_stream")
+    handler = stateful.congestion_alert_handler(spark, folder)
+    q = stateful.run_batches(
+        _topic(spark, topic_files(tables_dir)), handler, f"{folder}/checkpoint", available_now=True
+    )
+    q.awaitTermination()
+    if _last_batch(q) < 0:
+        return spark.createDataFrame([], "point STRING, event_time TIMESTAMP, from_condition STRING, to_condition STRING")
+    return stateful.read_alerts(spark, folder)
+
+
+def model_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build the model table incrementally from the readings stream."""
+    folder = run_folder(spark, "model_table_stream")
+    handler = stateful.model_table_handler(spark, folder)
+    q = stateful.run_batches(
+        _topic(spark, topic_files(tables_dir)), handler, f"{folder}/checkpoint", available_now=True
+    )
+    q.awaitTermination()
+    if _last_batch(q) < 0:
+        return spark.createDataFrame([], MODEL_TABLE_SCHEMA)
+    return stateful.read_model_table(spark, folder)
+
+
+def score_delay_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Score the model table as a stream with the saved model, loaded once at start."""
+    folder = run_folder(spark, "score_delay_stream")
+    build_model_table(spark, tables_dir).write.parquet(f"{folder}/model_table")
+    model = _saved_model(spark, tables_dir)
+    rows = spark.readStream.schema(MODEL_TABLE_SCHEMA).parquet(f"{folder}/model_table")
+    scored = delay.predict(model, table.complete_rows(rows)).select("point", "event_time", "prediction")
+    # A fresh checkpoint per run: a restart scores from the start.
+    queries.run_to_end(scored, queries.Sink("parquet", f"{folder}/scored", f"{folder}/checkpoint"))
+    return spark.read.parquet(f"{folder}/scored")
+
+
+def store_parsed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the parsed, cleaned readings once into a day-partitioned table and read it back."""
+    path = job_folder(spark, "tables", f"parsed_readings-{_digest(tables_dir)}")
+    store.write_parsed_readings(_feature_readings(spark, tables_dir), path)
+    return store.read_parsed_readings(spark, path)
+
+
+def backfill_offset_range(
+    spark: SparkSession, tables_dir: str, ranges: dict[int, tuple[int, int]] | None = None
+) -> DataFrame:
+    """Feature readings of chosen inclusive offset ranges per partition, for a backfill.
+
+    Without ``ranges`` every partition's whole offset range is taken, read
+    from the topic's partition summary.
+    """
+    records = read_messages(spark, tables_dir)
+    if ranges is None:
+        ranges = store.full_offset_ranges(records)
+    return readings.feature_readings(store.offset_range(records, ranges))

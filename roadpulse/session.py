@@ -35,4 +35,5 @@ def local_session(
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.driver.memory", "8g")
+    builder = builder.config("spark.ui.showConsoleProgress", "false")
     return builder.getOrCreate()
