@@ -38,11 +38,18 @@ def decode_envelope(records: DataFrame) -> DataFrame:
 
 
 def flatten_reading(decoded: DataFrame) -> DataFrame:
-    """Parse the message and lift its eight fields between the key and the position."""
-    parsed = R.parse_reading("json_str")
+    """Parse the message and lift its eight fields between the key and the position.
+
+    The message is parsed exactly once per record. The parse sits in a
+    one-element generator (``inline`` of a single struct): the optimizer
+    pushes filters below projections, and a filter on parsed fields pushed
+    below a plain projection would re-run the parse once per field it reads.
+    A generator's output cannot be pushed through, so validation filters run
+    on the parsed columns.
+    """
     return decoded.select(
         "message_key",
-        *[parsed.getField(f).alias(f) for f in READING_FIELDS],
+        F.inline(F.array(R.parse_reading("json_str"))),
         *POSITION_COLUMNS,
     )
 
