@@ -21,7 +21,13 @@ from roadpulse.operators import cleaning
 from roadpulse.plans import episodes, points, readings, responses, summaries, topic_health, windows
 from roadpulse.plans import store
 from roadpulse.schemas import MODEL_TABLE_SCHEMA, WINDOW_FEATURE_SCHEMA
-from roadpulse.sources.tables import FLOW_MESSAGES, read_messages, read_points, read_responses
+from roadpulse.sources.tables import (
+    FLOW_MESSAGES,
+    read_messages,
+    read_points,
+    read_responses,
+    spread_small_scan,
+)
 from roadpulse.sources.topic import KafkaTopic, TopicFiles, read_topic_stream
 from roadpulse.streaming import queries, stateful
 from roadpulse.workspace import job_folder, materialize, run_folder
@@ -252,7 +258,7 @@ def _train_and_save(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel
     # Training rows are written once, so the boosting iterations read files
     # instead of re-parsing the topic, and a lost executor recomputes nothing.
     rows = materialize(spark, _complete_model_rows(spark, tables_dir), "delay_training_rows")
-    model = delay.train(rows)
+    model = delay.train(spread_small_scan(spark, rows))
     delay.save(model, model_path(spark, tables_dir))
     return model, rows
 
@@ -280,7 +286,7 @@ def score_delay_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 def evaluate_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train before a cutoff, score after it, and compare with a constant baseline."""
     rows = materialize(spark, _complete_model_rows(spark, tables_dir), "delay_evaluation_rows")
-    return delay.evaluate_after_cutoff(rows)
+    return delay.evaluate_after_cutoff(spread_small_scan(spark, rows))
 
 
 def delay_model_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -22,9 +22,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it has fewer splits than slots.
+
+    A topic export can land as a single large file with one row group, which
+    Spark reads in one task, so the JSON decoding after it would run on one
+    core. Such a scan is dealt round-robin to ``defaultParallelism`` tasks
+    before decoding. A large input already has at least as many splits as
+    the cluster has slots and is left as it is, so no shuffle is added there.
+    """
+    slots = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed readings topic: one row per delivered record, in arrival order."""
-    return read_table(spark, tables_dir, FLOW_MESSAGES)
+    return spread_small_scan(spark, read_table(spark, tables_dir, FLOW_MESSAGES))
 
 
 def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
