@@ -27,6 +27,7 @@ from roadpulse.sources.tables import (
     read_points,
     read_responses,
     spread_small_scan,
+    stream_table,
 )
 from roadpulse.sources.topic import KafkaTopic, TopicFiles, read_topic_stream
 from roadpulse.streaming import queries, stateful
@@ -324,7 +325,11 @@ def _topic(spark: SparkSession, source: TopicFiles | KafkaTopic) -> DataFrame:
 def run_window_features(
     spark: SparkSession, source: TopicFiles | KafkaTopic, folder: str, available_now: bool = True
 ) -> StreamingQuery:
-    """Append closed 10-minute windows to ``folder/table``; offsets and window state in ``folder/checkpoint``."""
+    """Append closed 10-minute windows to ``folder/table``.
+
+    Offsets and window state are kept in ``folder/checkpoint``, so a stopped
+    job resumes where it left off without emitting a window twice.
+    """
     stream = queries.window_features_stream(_topic(spark, source))
     sink = queries.Sink("parquet", f"{folder}/table", f"{folder}/checkpoint")
     if available_now:
@@ -415,7 +420,7 @@ def congestion_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
     q.awaitTermination()
     if _last_batch(q) < 0:
-        return spark.createDataFrame([], "point STRING, event_time TIMESTAMP, from_condition STRING, to_condition STRING")
+        return spark.createDataFrame([], stateful.ALERT_SCHEMA)
     return stateful.read_alerts(spark, folder)
 
 
@@ -437,7 +442,7 @@ def score_delay_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "score_delay_stream")
     build_model_table(spark, tables_dir).write.parquet(f"{folder}/model_table")
     model = _saved_model(spark, tables_dir)
-    rows = spark.readStream.schema(MODEL_TABLE_SCHEMA).parquet(f"{folder}/model_table")
+    rows = stream_table(spark, f"{folder}/model_table", MODEL_TABLE_SCHEMA)
     scored = delay.predict(model, table.complete_rows(rows)).select("point", "event_time", "prediction")
     # A fresh checkpoint per run: a restart scores from the start.
     queries.run_to_end(scored, queries.Sink("parquet", f"{folder}/scored", f"{folder}/checkpoint"))

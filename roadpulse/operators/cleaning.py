@@ -24,7 +24,6 @@ from roadpulse.schemas import (
     INT_FIELDS,
     POSITION_COLUMNS,
     RAW_INGEST_COLUMNS,
-    READING_FIELDS,
 )
 
 
@@ -116,12 +115,22 @@ def with_metrics(readings: DataFrame, labeler=R.condition_by_thresholds) -> Data
     )
 
 
+def with_event_time(readings: DataFrame) -> DataFrame:
+    """Event time is the record time the producer set; the payload carries none."""
+    return readings.withColumn("event_time", F.col("timestamp"))
+
+
+def with_processed_at(readings: DataFrame, at: Column | None = None) -> DataFrame:
+    """Stamp the processing time; pass a fixed ``at`` to make output reproducible."""
+    return readings.withColumn("processed_at", F.current_timestamp() if at is None else at)
+
+
 def feature_readings_from_raw(raw: DataFrame) -> DataFrame:
     """Valid readings under the feature profile, with event time, ratio, delay and label.
 
     No de-duplication: copies of a record stay, as the window features count them.
     """
-    valid = valid_for_features(clean_reading(raw)).withColumn("event_time", F.col("timestamp"))
+    valid = with_event_time(valid_for_features(clean_reading(raw)))
     return with_metrics(valid).select(*FEATURE_READING_COLUMNS)
 
 

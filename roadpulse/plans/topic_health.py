@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from roadpulse.functions.readings import decode_utf8
 from roadpulse.functions.time import seconds_between, utc_date
 from roadpulse.operators import cleaning
 from roadpulse.operators.sequences import newest_before
@@ -104,7 +105,7 @@ def late_readings(
     partition's records are spread over many tasks (see ``newest_before``).
     """
     keyed = records.select(
-        "topic", "partition", "offset", "timestamp", F.make_valid_utf8(F.col("key").cast("string")).alias("message_key")
+        "topic", "partition", "offset", "timestamp", decode_utf8("key").alias("message_key")
     )
     with_max = newest_before(
         keyed, ["topic", "partition"], "offset", "timestamp", offsets_per_chunk

@@ -50,3 +50,8 @@ def read_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The configured points, as listed (copies and padding included)."""
     return read_table(spark, tables_dir, MONITORED_POINTS)
+
+
+def stream_table(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Read new Parquet files of a table as they arrive; a file stream needs its schema declared."""
+    return spark.readStream.schema(schema).parquet(path)

@@ -17,7 +17,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions import readings as R
@@ -99,7 +98,7 @@ def raw_ingest_stream(records: DataFrame) -> DataFrame:
 
 
 def clean_ingest_stream(
-    records: DataFrame, keys: tuple[str, ...] = CLEAN_INGEST_KEYS
+    records: DataFrame, keys: tuple[str, ...] = CLEAN_INGEST_KEYS, processed_at=None
 ) -> DataFrame:
     """Clean, validate (ingest profile), de-duplicate, derive ratio, delay and the banded label.
 
@@ -109,7 +108,8 @@ def clean_ingest_stream(
     """
     kept = cleaning.ingest_readings(records).dropDuplicates(list(keys))
     labelled = cleaning.with_metrics(kept, R.condition_by_bands)
-    return labelled.withColumn("processed_at", F.current_timestamp()).select(*CLEAN_INGEST_COLUMNS)
+    stamped = cleaning.with_processed_at(labelled, processed_at)
+    return stamped.select(*CLEAN_INGEST_COLUMNS)
 
 
 def window_features_stream(
@@ -131,7 +131,7 @@ def dedup_redeliveries_bounded_stream(
     State for a record is dropped once the watermark passes its event time
     plus ``bound``, so the state stays finite on an endless topic.
     """
-    kept = cleaning.ingest_readings(records).withColumn("event_time", F.col("timestamp"))
+    kept = cleaning.with_event_time(cleaning.ingest_readings(records))
     deduped = kept.withWatermark("event_time", bound).dropDuplicatesWithinWatermark(list(keys))
     return deduped.select(*RAW_INGEST_COLUMNS)
 

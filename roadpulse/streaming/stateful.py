@@ -197,8 +197,12 @@ def congestion_alert_handler(
     return handle
 
 
+ALERT_SCHEMA = "point STRING, event_time TIMESTAMP, from_condition STRING, to_condition STRING"
+
+
 def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    schema = "point STRING, event_time TIMESTAMP, from_condition STRING, to_condition STRING, batch INT"
+    """All alerts appended so far, one folder per batch."""
+    schema = f"{ALERT_SCHEMA}, batch INT"
     return spark.read.schema(schema).parquet(f"{folder}/alerts").drop("batch")
 
 
