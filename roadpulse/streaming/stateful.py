@@ -5,10 +5,13 @@ Each micro-batch is processed as an ordinary DataFrame job in
 state a job carries (each point's latest reading, each point's last label,
 recent readings for trailing means) is a table in the job's folder:
 
-* state is written as one snapshot per batch id (``state/batch=<id>``), and
-  batch ``n`` reads the snapshot of batch ``n - 1``;
-* a replayed batch overwrites its own snapshot and its own output folder, so
-  a restart after a failure never doubles rows.
+* state alternates between two snapshot slots: batch ``n`` reads the slot
+  batch ``n - 1`` wrote and overwrites the other one. Only the last,
+  uncommitted batch is ever replayed, and its input slot is intact, so a
+  replay recomputes the same state; the state never grows with the number
+  of batches;
+* each batch writes its output to its own folder, which a replay overwrites,
+  so a restart after a failure never doubles rows.
 
 Batch ids come from the stream's checkpoint, so a job folder belongs to one
 checkpoint.
@@ -72,6 +75,8 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("delay_seconds", T.IntegerType()),
     ]
 )
+# Batches spanning more event hours than this read history by partition filter.
+MAX_LISTED_HOURS = 2_000
 _HISTORY_FILES_SCHEMA = T.StructType(
     HISTORY_SCHEMA.fields
     + [T.StructField("hour", T.LongType()), T.StructField("batch", T.LongType())]
@@ -79,13 +84,13 @@ _HISTORY_FILES_SCHEMA = T.StructType(
 
 
 class Snapshots:
-    """A small keyed table kept as one snapshot folder per batch id."""
+    """A small keyed table kept in two alternating snapshot slots."""
 
     def __init__(self, spark: SparkSession, folder: str, schema: T.StructType):
         self.spark, self.folder, self.schema = spark, folder.rstrip("/"), schema
 
     def path(self, batch_id: int) -> str:
-        return f"{self.folder}/batch={batch_id}"
+        return f"{self.folder}/slot={batch_id % 2}"
 
     def read(self, batch_id: int) -> DataFrame:
         """The snapshot written by ``batch_id``; empty before the first batch."""
@@ -222,25 +227,27 @@ def model_table_handler(
     def handle(records: DataFrame, batch_id: int) -> None:
         valid = cleaning.feature_readings(records).persist()
         fresh = model_table.model_rows(valid)
-        lo = fresh.agg(F.min("event_time")).first()[0]
+        lo, hi = fresh.agg(F.min("event_time"), F.max("event_time")).first()
         if lo is None:
             _write_output(spark.createDataFrame([], MODEL_TABLE_SCHEMA), output, batch_id)
             valid.unpersist()
             return
         lo_micros = int(lo.timestamp() * 1_000_000) - model_table.FRAME_MICROS
+        first_hour = lo_micros // MICROS_PER_HOUR
+        last_hour = int(hi.timestamp() * 1_000_000) // MICROS_PER_HOUR
+        reader = spark.read.schema(_HISTORY_FILES_SCHEMA).option("basePath", history)
         try:
-            earlier = (
-                spark.read.schema(_HISTORY_FILES_SCHEMA)
-                .parquet(history)
-                .filter(
-                    (F.col("hour") >= lo_micros // MICROS_PER_HOUR)
-                    & (F.col("batch") < batch_id)
-                    & (F.unix_micros("event_time") >= lo_micros)
-                )
-                .select(*HISTORY_SCHEMA.fieldNames())
-            )
+            if last_hour - first_hour < MAX_LISTED_HOURS:
+                # Only the hour folders that can hold frame rows are listed and read.
+                hours = ",".join(str(h) for h in range(first_hour, last_hour + 1))
+                earlier = reader.parquet(f"{history}/hour={{{hours}}}")
+            else:
+                earlier = reader.parquet(history).filter(F.col("hour") >= first_hour)
+            earlier = earlier.filter(
+                (F.col("batch") < batch_id) & (F.unix_micros("event_time") >= lo_micros)
+            ).select(*HISTORY_SCHEMA.fieldNames())
         except AnalysisException:
-            # The first batch of a new job folder has no history yet.
+            # No earlier readings in these hours (always so for the first batch).
             earlier = spark.createDataFrame([], HISTORY_SCHEMA)
         context = earlier.select(
             "point",
