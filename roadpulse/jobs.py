@@ -18,7 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.models import delay, table
 from roadpulse.operators import cleaning
-from roadpulse.plans import episodes, points, readings, responses, summaries, topic_health, windows
+from roadpulse.plans import (
+    anomalies,
+    episodes,
+    points,
+    readings,
+    responses,
+    summaries,
+    topic_health,
+    windows,
+)
 from roadpulse.plans import store
 from roadpulse.schemas import MODEL_TABLE_SCHEMA, WINDOW_FEATURE_SCHEMA
 from roadpulse.sources.tables import (
@@ -468,3 +477,8 @@ def backfill_offset_range(
     if ranges is None:
         ranges = store.full_offset_ranges(records)
     return readings.feature_readings(store.offset_range(records, ranges))
+
+
+def speed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings at least three deviations slower than their point's usual speed at that hour."""
+    return anomalies.speed_anomalies(spark, _feature_readings(spark, tables_dir))

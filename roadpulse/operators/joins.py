@@ -1,0 +1,34 @@
+"""Joining a large table to a small, derived one.
+
+A derived side (a per-point profile, a configuration) is small in practice
+but not by construction, so it is broadcast only after its size is checked:
+it is written once to the shared folder (which also keeps it from being
+recomputed), its rows are counted from that copy, and it is broadcast when
+under ``max_rows``. Beyond that the join is a shuffled join, and adaptive
+execution splits partitions of skewed keys.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from roadpulse.workspace import materialize
+
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def join_small(
+    spark: SparkSession,
+    large: DataFrame,
+    small: DataFrame,
+    on: list[str],
+    how: str = "inner",
+    name: str = "small_side",
+    max_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Join ``small`` to ``large`` on ``on``, broadcasting ``small`` only below ``max_rows`` rows."""
+    written = materialize(spark, small, name)
+    if written.count() <= max_rows:
+        return large.join(F.broadcast(written), on, how)
+    return large.join(written, on, how)

@@ -10,7 +10,17 @@ import pytest
 
 from roadpulse import jobs
 from roadpulse.models.table import BUILD_MODEL_TABLE_SQL
-from roadpulse.plans import episodes, points, readings, responses, store, summaries, topic_health, windows
+from roadpulse.plans import (
+    anomalies,
+    episodes,
+    points,
+    readings,
+    responses,
+    store,
+    summaries,
+    topic_health,
+    windows,
+)
 from roadpulse.streaming import queries as streams
 from tests.compare import assert_same
 
@@ -60,6 +70,7 @@ CASES = {
     "response_readings": responses.RESPONSE_READINGS_SQL,
     "response_status_summary": responses.RESPONSE_STATUS_SUMMARY_SQL,
     "build_model_table": BUILD_MODEL_TABLE_SQL,
+    "speed_anomalies": anomalies.SPEED_ANOMALIES_SQL,
 }
 
 
