@@ -352,16 +352,32 @@ def read_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_clean_ingest(
-    spark: SparkSession, source: TopicFiles | KafkaTopic, folder: str, available_now: bool = True
+    spark: SparkSession,
+    source: TopicFiles | KafkaTopic,
+    folder: str,
+    available_now: bool = True,
+    to_console: bool = False,
 ) -> StreamingQuery:
-    """Clean ingest to ``folder/table``; offsets and de-duplication state in ``folder/checkpoint``."""
+    """Clean ingest to ``folder/table`` (or, untruncated, to the console).
+
+    Offsets and de-duplication state are kept in ``folder/checkpoint`` either
+    way, so a restart neither re-emits a kept row nor skips a record.
+    """
     stream = queries.clean_ingest_stream(_topic(spark, source))
-    sink = queries.Sink("parquet", f"{folder}/table", f"{folder}/checkpoint")
+    if to_console:
+        sink = queries.Sink("console", None, f"{folder}/checkpoint", (("truncate", "false"),))
+    else:
+        sink = queries.Sink("parquet", f"{folder}/table", f"{folder}/checkpoint")
     if available_now:
         return queries.run_to_end(stream, sink)
     return queries.run(stream, sink)
 
 
+def run_raw_ingest(spark: SparkSession, source: TopicFiles | KafkaTopic) -> StreamingQuery:
+    """Print every record, decoded and untruncated, from the earliest offset; keeps no checkpoint."""
+    return queries.run(queries.raw_ingest_stream(_topic(spark, source)), queries.console())
+
+
 def read_clean_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/table")
 
