@@ -24,11 +24,11 @@ from roadpulse.plans import (
     points,
     readings,
     responses,
+    store,
     summaries,
     topic_health,
     windows,
 )
-from roadpulse.plans import store
 from roadpulse.schemas import MODEL_TABLE_SCHEMA, WINDOW_FEATURE_SCHEMA
 from roadpulse.sources.tables import (
     FLOW_MESSAGES,
@@ -274,9 +274,11 @@ def _train_and_save(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel
 
 
 def _saved_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
+    """The saved model for ``tables_dir``; trained and saved first when there is none yet."""
     try:
         return delay.load(model_path(spark, tables_dir))
     except Exception:
+        # Loading a missing model fails in the JVM with a path error.
         return _train_and_save(spark, tables_dir)[0]
 
 
