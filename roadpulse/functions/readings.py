@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.schemas import READING_SCHEMA, UNKNOWN
 
-# Condition labels. Their spelling is part of the data contract.
+# Condition labels. Downstream consumers match on this exact spelling.
 CLOSED = "CLOSED"
 STAND_STILL = "STAND STILL"
 HEAVY = "HEAVY"

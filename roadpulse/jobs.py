@@ -476,9 +476,14 @@ def score_delay_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/scored")
 
 
+def parsed_readings_path(spark: SparkSession, tables_dir: str) -> str:
+    """The day-partitioned table of parsed readings kept for ``tables_dir``."""
+    return job_folder(spark, "tables", f"parsed_readings-{_digest(tables_dir)}")
+
+
 def store_parsed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the parsed, cleaned readings once into a day-partitioned table and read it back."""
-    path = job_folder(spark, "tables", f"parsed_readings-{_digest(tables_dir)}")
+    path = parsed_readings_path(spark, tables_dir)
     store.write_parsed_readings(_feature_readings(spark, tables_dir), path)
     return store.read_parsed_readings(spark, path)
 
@@ -486,15 +491,21 @@ def store_parsed_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def backfill_offset_range(
     spark: SparkSession, tables_dir: str, ranges: dict[int, tuple[int, int]] | None = None
 ) -> DataFrame:
-    """Feature readings of chosen inclusive offset ranges per partition, for a backfill.
-
-    Without ``ranges`` every partition's whole offset range is taken, read
-    from the topic's partition summary.
+    """Re-ingest inclusive offset ranges per partition into the stored readings table.
+
+    Only the requested offsets are read (the ranges reach the Parquet scan as
+    filters; on a live topic ``read_topic_range`` reads them from Kafka).
+    Their feature readings are merged into the same day-partitioned table
+    that ``store_parsed_readings`` writes, replacing those offsets, so a
+    rerun never doubles rows. Returns the backfilled readings. Without
+    ``ranges`` every partition's whole offset range is taken.
     """
     records = read_messages(spark, tables_dir)
     if ranges is None:
         ranges = store.full_offset_ranges(records)
-    return readings.feature_readings(store.offset_range(records, ranges))
+    backfill = readings.feature_readings(store.offset_range(records, ranges))
+    store.merge_offset_ranges(spark, backfill, parsed_readings_path(spark, tables_dir), ranges)
+    return backfill
 
 
 def speed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,10 @@ day (never by point, which would make one folder per point and a huge
 folder for the busy one). A rerun overwrites only the days it covers, so
 rows are never doubled and other days stay untouched.
 
+``merge_offset_ranges`` writes a backfill into that table: within the days
+it touches, the backfilled offsets replace the stored ones, so a backfill
+can be rerun without doubling rows.
+
 ``offset_range`` selects records by partition and inclusive offset range
 with plain comparisons that Spark pushes into the Parquet scan, so row
 groups outside the ranges are skipped; on a live topic
@@ -15,6 +19,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +27,7 @@ from pyspark.sql import types as T
 from roadpulse.functions.time import utc_date
 from roadpulse.plans.readings import FEATURE_READINGS_SQL, with_feature_readings
 from roadpulse.schemas import FEATURE_READING_COLUMNS
+from roadpulse.workspace import materialize
 
 
 def write_parsed_readings(valid: DataFrame, path: str) -> None:
@@ -54,6 +60,35 @@ def offset_range(records: DataFrame, ranges: dict[int, tuple[int, int]]) -> Data
     return records.filter(_range_predicate(ranges))
 
 
+def merge_offset_ranges(
+    spark: SparkSession, backfill: DataFrame, path: str, ranges: dict[int, tuple[int, int]]
+) -> None:
+    """Merge re-ingested readings of ``ranges`` into the stored readings at ``path``.
+
+    In every day the backfill touches, stored rows of the requested offsets
+    are replaced by the backfilled ones and all other rows are kept; days it
+    does not touch are not rewritten. Running the same backfill twice leaves
+    the table as after the first run. The merged days are staged in the
+    shared folder first, because a table cannot be overwritten while it is
+    being read.
+    """
+    fresh = backfill.select(*FEATURE_READING_COLUMNS, utc_date("event_time").alias("day"))
+    try:
+        stored = read_parsed_readings(spark, path)
+    except AnalysisException:
+        write_parsed_readings(backfill, path)
+        return
+    days = fresh.select("day").distinct()
+    kept = stored.join(days, "day", "left_semi").filter(~_range_predicate(ranges))
+    merged = materialize(spark, kept.select(*fresh.columns).unionByName(fresh), "merged_days")
+    (
+        merged.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("day")
+        .parquet(path)
+    )
+
+
 def full_offset_ranges(records: DataFrame) -> dict[int, tuple[int, int]]:
     """Each partition's smallest and largest offset: one small row per partition."""
     bounds = records.groupBy("partition").agg(F.min("offset").alias("lo"), F.max("offset").alias("hi"))

@@ -1,6 +1,6 @@
 """Schemas shared by every job: the readings topic, the API log and the outputs.
 
-Column names are the data contract between the collector, the topic, the
+Column names are shared by the collector, the topic, the
 ingest jobs, the feature table and the delay model, so they keep their
 camelCase spelling.
 """

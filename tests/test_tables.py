@@ -8,7 +8,7 @@ import shutil
 from pyspark.sql import functions as F
 
 from roadpulse import jobs
-from roadpulse.plans import store
+from roadpulse.plans import readings, store
 
 
 def test_feature_table_reads_only_committed_files(spark, sf001, scratch):
@@ -35,3 +35,21 @@ def test_stored_readings_rerun_replaces_days(spark, sf001, scratch):
     store.write_parsed_readings(valid.filter(F.to_date("event_time") == F.lit(first_day)), path)
     assert store.read_parsed_readings(spark, path).count() == valid.count()
     assert set(os.listdir(path)) >= {f"day={first_day}"}
+
+
+def test_backfill_merges_into_stored_readings_without_doubling(spark, sf001, scratch):
+    path = f"{scratch}/readings"
+    records = spark.read.parquet(f"{sf001}/flow_messages.parquet")
+    valid = jobs.feature_readings(spark, sf001)
+    lo, hi = records.filter("partition = 3").agg(F.min("offset"), F.max("offset")).first()
+    outage = {3: (lo + (hi - lo) // 3, lo + 2 * (hi - lo) // 3)}
+    missing = store.offset_range(records, outage)
+    # The stored table lacks the outage's offsets, as if ingest had been down.
+    before_outage = valid.join(missing.select("partition", "offset"), ["partition", "offset"], "left_anti")
+    store.write_parsed_readings(before_outage, path)
+    assert store.read_parsed_readings(spark, path).count() < valid.count()
+    backfill = readings.feature_readings(store.offset_range(records, outage))
+    for _ in range(2):
+        store.merge_offset_ranges(spark, backfill, path, outage)
+        back = store.read_parsed_readings(spark, path).drop("day")
+        assert back.exceptAll(valid).count() == 0 and valid.exceptAll(back).count() == 0
