@@ -30,6 +30,42 @@ def with_chunk(df: DataFrame, chunk: Column) -> DataFrame:
     return df.withColumn(CHUNK, chunk)
 
 
+def balanced_time_chunk(
+    spark,
+    df: DataFrame,
+    keys: Sequence[str],
+    time_col: str,
+    base_micros: int,
+    rows_per_chunk: int,
+    max_splits: int = 4096,
+) -> DataFrame:
+    """Add a chunk column that splits dense (key, time bucket) groups into finer slices.
+
+    Every (key, bucket of ``base_micros``) holding more than
+    ``rows_per_chunk`` rows is cut into equal time slices, enough for about
+    ``rows_per_chunk`` rows each (at most ``max_splits``); other buckets stay
+    whole. Chunk numbers keep the time order, so the stitched operators give
+    the same result as with plain buckets. Counting is a partial aggregate,
+    and only the dense buckets are joined back, with a size-checked
+    broadcast.
+    """
+    from roadpulse.functions.time import floor_micros
+    from roadpulse.operators.joins import join_small
+
+    based = df.withColumn("_base", floor_micros(time_col, base_micros))
+    counts = based.groupBy(*keys, "_base").agg(F.count(F.lit(1)).alias("_n"))
+    dense = counts.filter(F.col("_n") > rows_per_chunk).select(
+        *keys,
+        "_base",
+        F.least(F.ceil(F.col("_n") / F.lit(rows_per_chunk)), F.lit(max_splits)).alias("_splits"),
+    )
+    joined = join_small(spark, based, dense, [*keys, "_base"], how="left", name="dense_chunks")
+    splits = F.coalesce(F.col("_splits"), F.lit(1)).cast("long")
+    within = F.unix_micros(time_col) - F.col("_base") * F.lit(base_micros)
+    sub = ((within * splits - F.pmod(within * splits, F.lit(base_micros))) / F.lit(base_micros)).cast("long")
+    return joined.withColumn(CHUNK, F.col("_base") * F.lit(max_splits) + sub).drop("_base", "_splits")
+
+
 def co_partition(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash-partition by (key, chunk) once, so that de-duplication, the chunk windows
     and the summary join that follow all reuse this one shuffle."""

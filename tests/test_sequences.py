@@ -98,3 +98,19 @@ def test_model_table_with_small_chunks(spark, odd):
     valid = _valid(spark, odd)
     small = table.build_model_table(valid, chunk_micros=10 * MICROS_PER_MINUTE)
     assert normalize(small.toPandas()) == normalize(table.build_model_table(valid).toPandas())
+
+
+@pytest.mark.parametrize("rows_per_chunk", [3, 8])
+def test_balanced_chunks_split_dense_points_exactly(spark, odd, rows_per_chunk):
+    valid = _valid(spark, odd)
+    got = episodes.condition_transitions(valid, rows_per_chunk=rows_per_chunk)
+    assert normalize(got.toPandas()) == normalize(_brute_transitions(valid).toPandas())
+    runs = episodes.congestion_episodes(valid, rows_per_chunk=rows_per_chunk)
+    want = _brute_runs(valid, F.col("traffic_condition").isin("HEAVY", "STAND STILL", "CLOSED"))
+    assert normalize(runs.select("point", "started_at", "ended_at", "readings").toPandas()) == normalize(want.toPandas())
+    # The busiest point's hours are really cut into several chunks.
+    chunked = episodes.distinct_readings(valid, rows_per_chunk=rows_per_chunk)
+    per_hour = chunked.groupBy("point", F.floor(F.col("_chunk") / 4096).alias("h")).agg(
+        F.countDistinct("_chunk").alias("chunks")
+    )
+    assert per_hour.agg(F.max("chunks")).first()[0] > 1
