@@ -19,9 +19,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from roadpulse.functions.time import floor_micros
+from roadpulse.operators.joins import join_small
+
 CHUNK = "_chunk"
 
 
@@ -31,7 +34,7 @@ def with_chunk(df: DataFrame, chunk: Column) -> DataFrame:
 
 
 def balanced_time_chunk(
-    spark,
+    spark: SparkSession,
     df: DataFrame,
     keys: Sequence[str],
     time_col: str,
@@ -49,9 +52,6 @@ def balanced_time_chunk(
     and only the dense buckets are joined back, with a size-checked
     broadcast.
     """
-    from roadpulse.functions.time import floor_micros
-    from roadpulse.operators.joins import join_small
-
     based = df.withColumn("_base", floor_micros(time_col, base_micros))
     counts = based.groupBy(*keys, "_base").agg(F.count(F.lit(1)).alias("_n"))
     dense = counts.filter(F.col("_n") > rows_per_chunk).select(

@@ -114,3 +114,9 @@ def test_balanced_chunks_split_dense_points_exactly(spark, odd, rows_per_chunk):
         F.countDistinct("_chunk").alias("chunks")
     )
     assert per_hour.agg(F.max("chunks")).first()[0] > 1
+
+
+def test_gaps_with_balanced_chunks(spark, odd):
+    valid = _valid(spark, odd)
+    got = episodes.reading_gaps(valid, rows_per_chunk=2)
+    assert normalize(got.toPandas()) == normalize(episodes.reading_gaps(valid).toPandas())
