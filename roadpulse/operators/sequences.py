@@ -62,7 +62,8 @@ def balanced_time_chunk(
     joined = join_small(spark, based, dense, [*keys, "_base"], how="left", name="dense_chunks")
     splits = F.coalesce(F.col("_splits"), F.lit(1)).cast("long")
     within = F.unix_micros(time_col) - F.col("_base") * F.lit(base_micros)
-    sub = ((within * splits - F.pmod(within * splits, F.lit(base_micros))) / F.lit(base_micros)).cast("long")
+    scaled = within * splits
+    sub = ((scaled - F.pmod(scaled, F.lit(base_micros))) / F.lit(base_micros)).cast("long")
     return joined.withColumn(CHUNK, F.col("_base") * F.lit(max_splits) + sub).drop("_base", "_splits")
 
 
@@ -163,3 +164,29 @@ def newest_before(
     return joined.withColumn("newest_before", F.greatest("_local_max", "_prefix_max")).drop(
         "_local_max", "_prefix_max", CHUNK
     )
+
+
+def with_running_sums(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]
+) -> DataFrame:
+    """Add ``<value>_running``: the key's sum of ``value`` over all rows up to this one.
+
+    ``df`` must have the chunk column. Sums within a chunk come from a
+    running window; sums of all earlier chunks from a per-chunk summary, so
+    any chunk size gives the same result.
+    """
+    upto = Window.partitionBy(*keys, CHUNK).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    with_local = df.select("*", *[F.sum(v).over(upto).alias(f"_run_{v}") for v in values])
+    totals = df.groupBy(*keys, CHUNK).agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    prefix = totals.select(
+        *keys, CHUNK, *[F.sum(f"_tot_{v}").over(earlier).alias(f"_pre_{v}") for v in values]
+    )
+    joined = with_local.join(prefix, [*keys, CHUNK], "left")
+    for v in values:
+        zero = F.lit(0).cast(df.schema[v].dataType)
+        running = F.col(f"_run_{v}") + F.coalesce(F.col(f"_pre_{v}"), zero)
+        joined = joined.withColumn(f"{v}_running", running).drop(f"_run_{v}", f"_pre_{v}")
+    return joined

@@ -120,3 +120,20 @@ def test_gaps_with_balanced_chunks(spark, odd):
     valid = _valid(spark, odd)
     got = episodes.reading_gaps(valid, rows_per_chunk=2)
     assert normalize(got.toPandas()) == normalize(episodes.reading_gaps(valid).toPandas())
+
+
+@pytest.mark.parametrize("rows_per_chunk", [2, 25])
+def test_model_table_from_prefix_sums(spark, odd, rows_per_chunk):
+    valid = _valid(spark, odd)
+    got = table.build_model_table(valid, rows_per_chunk=rows_per_chunk)
+    assert normalize(got.toPandas()) == normalize(table.build_model_table(valid).toPandas())
+
+
+def test_prefix_sums_on_the_documented_example(spark):
+    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    times = [t0, t0 + dt.timedelta(minutes=5), t0 + dt.timedelta(minutes=10), t0 + dt.timedelta(minutes=10, seconds=1)]
+    rows = [("P", t, float(s), 0, s) for t, s in zip(times, [10, 20, 30, 40])]
+    df = spark.createDataFrame(rows, "point STRING, event_time TIMESTAMP, currentSpeed DOUBLE, hour INT, delay_seconds INT")
+    got = table.trailing_means_by_prefix(df, rows_per_chunk=1).orderBy("event_time").collect()
+    assert [r["avg_speed_last10min"] for r in got] == [None, 10.0, 15.0, 25.0]
+    assert [r["avg_delay_last10min"] for r in got] == [None, 10.0, 15.0, 25.0]
