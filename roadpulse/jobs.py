@@ -37,6 +37,7 @@ from roadpulse.sources.tables import (
     read_responses,
     spread_small_scan,
     stream_table,
+    table_path,
 )
 from roadpulse.sources.topic import KafkaTopic, TopicFiles, read_topic_stream
 from roadpulse.streaming import queries, stateful
@@ -324,15 +325,28 @@ def current_delay_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
 # so that a caller can stop a job and resume it on the same checkpoint.
 
 
-def topic_files(tables_dir: str) -> TopicFiles:
-    """The landed readings topic of ``tables_dir`` as a file-backed topic source."""
-    return TopicFiles(tables_dir, pattern=f"{FLOW_MESSAGES}.parquet")
+def topic_files(spark: SparkSession, tables_dir: str) -> TopicFiles:
+    """The landed readings topic of ``tables_dir`` as a file-backed topic source.
+
+    The table may be a single Parquet file or a folder of part files; a file
+    stream reads folders, so a single file is read from its parent folder,
+    selected by name.
+    """
+    path = table_path(tables_dir, FLOW_MESSAGES)
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{FLOW_MESSAGES}.parquet"):
+        return TopicFiles(tables_dir, pattern=f"{FLOW_MESSAGES}.parquet")
+    return TopicFiles(path, pattern="*.parquet")
 
 
 def _topic(spark: SparkSession, source: TopicFiles | KafkaTopic) -> DataFrame:
     return read_topic_stream(spark, source)
 
 
+def _landed_topic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_topic_stream(spark, topic_files(spark, tables_dir))
+
+
 def run_window_features(
     spark: SparkSession, source: TopicFiles | KafkaTopic, folder: str, available_now: bool = True
 ) -> StreamingQuery:
@@ -387,7 +401,7 @@ def read_clean_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def window_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic into the window feature table; return the windows appended."""
     folder = run_folder(spark, "window_features")
-    run_window_features(spark, topic_files(tables_dir), folder)
+    run_window_features(spark, topic_files(spark, tables_dir), folder)
     return read_feature_table(spark, folder)
 
 
@@ -399,7 +413,7 @@ def feature_table_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 def clean_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stream the topic through cleaning, validation and de-duplication."""
     folder = run_folder(spark, "clean_ingest")
-    run_clean_ingest(spark, topic_files(tables_dir), folder)
+    run_clean_ingest(spark, topic_files(spark, tables_dir), folder)
     return read_clean_ingest(spark, folder)
 
 
@@ -409,7 +423,7 @@ def raw_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each run uses a fresh checkpoint, so a restart reads from the start again.
     """
     folder = run_folder(spark, "raw_ingest")
-    stream = queries.raw_ingest_stream(_topic(spark, topic_files(tables_dir)))
+    stream = queries.raw_ingest_stream(_landed_topic(spark, tables_dir))
     queries.run_to_end(stream, queries.Sink("parquet", f"{folder}/table", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/table")
 
@@ -417,7 +431,7 @@ def raw_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dedup_redeliveries_bounded(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid records with redelivered copies removed within a 10-minute event-time bound."""
     folder = run_folder(spark, "dedup_redeliveries_bounded")
-    stream = queries.dedup_redeliveries_bounded_stream(_topic(spark, topic_files(tables_dir)))
+    stream = queries.dedup_redeliveries_bounded_stream(_landed_topic(spark, tables_dir))
     queries.run_to_end(stream, queries.Sink("parquet", f"{folder}/table", f"{folder}/checkpoint"))
     return spark.read.parquet(f"{folder}/table")
 
@@ -432,7 +446,7 @@ def latest_point_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "latest_point_status")
     handler = stateful.latest_status_handler(spark, folder)
     q = stateful.run_batches(
-        _topic(spark, topic_files(tables_dir)), handler, f"{folder}/checkpoint", available_now=True
+        _landed_topic(spark, tables_dir), handler, f"{folder}/checkpoint", available_now=True
     )
     q.awaitTermination()
     return stateful.read_status(spark, folder, _last_batch(q))
@@ -443,7 +457,7 @@ def congestion_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "congestion_alert_stream")
     handler = stateful.congestion_alert_handler(spark, folder)
     q = stateful.run_batches(
-        _topic(spark, topic_files(tables_dir)), handler, f"{folder}/checkpoint", available_now=True
+        _landed_topic(spark, tables_dir), handler, f"{folder}/checkpoint", available_now=True
     )
     q.awaitTermination()
     if _last_batch(q) < 0:
@@ -456,7 +470,7 @@ def model_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "model_table_stream")
     handler = stateful.model_table_handler(spark, folder)
     q = stateful.run_batches(
-        _topic(spark, topic_files(tables_dir)), handler, f"{folder}/checkpoint", available_now=True
+        _landed_topic(spark, tables_dir), handler, f"{folder}/checkpoint", available_now=True
     )
     q.awaitTermination()
     if _last_batch(q) < 0:

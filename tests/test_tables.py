@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from roadpulse import jobs
 from roadpulse.plans import readings, store
+from tests.compare import normalize
 
 
 def test_feature_table_reads_only_committed_files(spark, sf001, scratch):
     folder = f"{scratch}/job"
-    jobs.run_window_features(spark, jobs.topic_files(sf001), folder)
+    jobs.run_window_features(spark, jobs.topic_files(spark, sf001), folder)
     committed = jobs.read_feature_table(spark, folder).count()
     # A stray data file, as a failed task attempt could leave, is not in the sink log.
     some_file = next(f for f in os.listdir(f"{folder}/table") if f.endswith(".parquet"))
@@ -53,3 +54,16 @@ def test_backfill_merges_into_stored_readings_without_doubling(spark, sf001, scr
         store.merge_offset_ranges(spark, backfill, path, outage)
         back = store.read_parsed_readings(spark, path).drop("day")
         assert back.exceptAll(valid).count() == 0 and valid.exceptAll(back).count() == 0
+
+
+def test_stream_jobs_read_a_table_stored_as_a_folder_of_files(spark, sf001, scratch):
+    # The same topic records, landed as a folder of part files instead of one file.
+    tables = f"{scratch}/tables"
+    spark.read.parquet(f"{sf001}/flow_messages.parquet").repartition(3).write.parquet(
+        f"{tables}/flow_messages.parquet"
+    )
+    assert len(spark.read.parquet(f"{tables}/flow_messages.parquet").inputFiles()) == 3
+    from_folder = jobs.window_features(spark, tables)
+    from_file = jobs.window_features(spark, sf001)
+    # Means of ratios may differ in the last bits with the summation order.
+    assert normalize(from_folder.toPandas()) == normalize(from_file.toPandas())
