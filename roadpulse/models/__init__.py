@@ -1,0 +1 @@
+"""The delay-model table and the gradient-boosted delay model."""

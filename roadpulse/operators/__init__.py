@@ -1,0 +1 @@
+"""DataFrame steps shared by the jobs: cleaning, ordered per-key operators, size-checked joins."""

@@ -1,0 +1 @@
+"""Batch jobs as DataFrame functions, each beside a SQL statement of its result."""
