@@ -22,18 +22,25 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+# A spread input split is dealt to at most this many tasks.
+SPREAD_PER_SPLIT = 32
+
+
 def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan over all task slots when it has fewer splits than slots.
+    """Spread a scan over the task slots when it has fewer splits than slots.
 
     A topic export can land as a single large file with one row group, which
     Spark reads in one task, so the JSON decoding after it would run on one
-    core. Such a scan is dealt round-robin to ``defaultParallelism`` tasks
-    before decoding. A large input already has at least as many splits as
-    the cluster has slots and is left as it is, so no shuffle is added there.
+    core. Such a scan is dealt round-robin to as many tasks as there are
+    slots (at most ``SPREAD_PER_SPLIT`` per split, so a tiny input does not
+    become thousands of tiny tasks on a large cluster) before decoding. A
+    large input already has at least as many splits as the cluster has
+    slots and is left as it is, so no shuffle is added there.
     """
     slots = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
+    splits = df.rdd.getNumPartitions()
+    if splits < slots:
+        return df.repartition(min(slots, SPREAD_PER_SPLIT * max(splits, 1)))
     return df
 
 
