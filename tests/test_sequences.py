@@ -137,3 +137,27 @@ def test_prefix_sums_on_the_documented_example(spark):
     got = table.trailing_means_by_prefix(df, rows_per_chunk=1).orderBy("event_time").collect()
     assert [r["avg_speed_last10min"] for r in got] == [None, 10.0, 15.0, 25.0]
     assert [r["avg_delay_last10min"] for r in got] == [None, 10.0, 15.0, 25.0]
+
+
+def test_a_point_with_a_third_of_all_readings_is_split(spark, sf001):
+    # Skewed input made for the test: every third reading is moved to one point.
+    valid = _valid(spark, sf001)
+    skewed = valid.withColumn(
+        "point", F.when(F.col("offset") % 3 == 0, F.lit("HOT")).otherwise(F.col("point"))
+    )
+    total = skewed.count()
+    hot = skewed.filter("point = 'HOT'").count()
+    assert hot * 4 > total
+    chunked = episodes.distinct_readings(skewed, rows_per_chunk=50)
+    biggest = chunked.groupBy("point", "_chunk").count().agg(F.max("count")).first()[0]
+    # No chunk holds more than a small fraction of the hot point's readings.
+    assert biggest < hot / 20
+    got = episodes.condition_transitions(skewed, rows_per_chunk=50)
+    assert normalize(got.toPandas()) == normalize(_brute_transitions(skewed).toPandas())
+    runs = episodes.congestion_episodes(skewed, rows_per_chunk=50)
+    want = _brute_runs(skewed, F.col("traffic_condition").isin("HEAVY", "STAND STILL", "CLOSED"))
+    assert normalize(runs.select("point", "started_at", "ended_at", "readings").toPandas()) == normalize(
+        want.toPandas()
+    )
+    model = table.build_model_table(skewed, rows_per_chunk=50)
+    assert normalize(model.toPandas()) == normalize(table.build_model_table(skewed).toPandas())
