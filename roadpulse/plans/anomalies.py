@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.time import utc_hour
-from roadpulse.operators.joins import join_small
+from roadpulse.operators.joins import MAX_BROADCAST_ROWS, join_small
 from roadpulse.plans.readings import with_feature_readings
 
 Z_LIMIT = -3.0
@@ -30,7 +30,11 @@ def speed_profile(valid: DataFrame) -> DataFrame:
 
 
 def speed_anomalies(
-    spark: SparkSession, valid: DataFrame, z_limit: float = Z_LIMIT, min_readings: int = MIN_READINGS
+    spark: SparkSession,
+    valid: DataFrame,
+    z_limit: float = Z_LIMIT,
+    min_readings: int = MIN_READINGS,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Readings whose speed is at least ``-z_limit`` deviations below the point's hourly mean.
 
@@ -41,7 +45,9 @@ def speed_anomalies(
         (F.col("profile_readings") >= min_readings) & (F.col("speed_stddev") > 0)
     )
     open_roads = valid.filter(~F.col("roadClosure")).withColumn("hour", utc_hour("event_time"))
-    joined = join_small(spark, open_roads, profile, ["point", "hour"], name="speed_profile")
+    joined = join_small(
+        spark, open_roads, profile, ["point", "hour"], name="speed_profile", max_rows=max_broadcast_rows
+    )
     z = (F.col("currentSpeed") - F.col("typical_speed")) / F.col("speed_stddev")
     return joined.withColumn("z_score", z).filter(F.col("z_score") <= z_limit).select(
         "point",
