@@ -54,7 +54,7 @@ def duplicate_delivery_report(records: DataFrame) -> DataFrame:
     per_record = records.groupBy("topic", "partition", "offset").agg(
         F.count(F.lit(1)).alias("copies"),
         F.first("key").alias("key"),
-        F.first(F.sha2("value", 256)).alias("digest"),
+        F.first(F.unhex(F.sha2("value", 256))).alias("digest"),
     )
     per_payload = per_record.groupBy("topic", "partition", "key", "digest").agg(
         F.count(F.lit(1)).alias("offsets"), F.sum("copies").alias("rows")
