@@ -92,6 +92,19 @@ def run_to_end(stream: DataFrame, sink: Sink, output_mode: str = "append") -> St
     return query
 
 
+def late_rows_dropped(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late, over its recent micro-batches.
+
+    In append mode a reading whose window was already emitted is dropped
+    silently; this count makes the loss visible for monitoring.
+    """
+    return sum(
+        op.get("numRowsDroppedByWatermark", 0)
+        for progress in query.recentProgress
+        for op in progress.get("stateOperators", [])
+    )
+
+
 def raw_ingest_stream(records: DataFrame) -> DataFrame:
     """Every record as a flat reading row with its position; stateless, no checkpoint needed."""
     return cleaning.raw_readings(records).select(*RAW_INGEST_COLUMNS)

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 
 from roadpulse import jobs
 from roadpulse.sources.topic import TopicFiles
+from roadpulse.streaming import queries
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 READING = {
@@ -71,8 +72,10 @@ def test_late_rows_count_until_their_window_closes(spark, scratch):
     for b in BATCHES:
         topic.land(b)
     source = TopicFiles(topic.folder, max_files_per_trigger=1)
-    jobs.run_window_features(spark, source, f"{scratch}/job")
+    query = jobs.run_window_features(spark, source, f"{scratch}/job")
     assert _counts(spark, f"{scratch}/job") == {0: 4, 10: 3, 20: 1}
+    # Only the reading at 00:07 arrived after its window was emitted.
+    assert queries.late_rows_dropped(query) == 1
 
 
 def test_restart_resumes_without_emitting_twice(spark, scratch):
