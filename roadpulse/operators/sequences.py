@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions.time import floor_micros
 from roadpulse.operators.joins import join_small
+from roadpulse.workspace import materialize
 
 CHUNK = "_chunk"
 
@@ -190,3 +191,38 @@ def with_running_sums(
         running = F.col(f"_run_{v}") + F.coalesce(F.col(f"_pre_{v}"), zero)
         joined = joined.withColumn(f"{v}_running", running).drop(f"_run_{v}", f"_pre_{v}")
     return joined
+
+
+def dense_rank_desc(
+    df: DataFrame,
+    group: str,
+    value: str,
+    ranges: int = 64,
+    accuracy: int = 10_000,
+    window_rows: int = 1_000_000,
+) -> DataFrame:
+    """Add ``rank``: the dense rank of ``value`` within ``group``, highest first, NULLs last.
+
+    A window partitioned by ``group`` alone would rank each group in one task.
+    Here the group's distinct values are cut into about ``ranges`` value
+    ranges at approximate quantiles (order-preserving chunks), each range is
+    ranked in its own task, and the ranks of earlier ranges are added from a
+    per-range count. Equal values share a rank, as with ``dense_rank``.
+    """
+    spark = df.sparkSession
+    values = df.select(group, value).distinct()
+    cuts = [i / ranges for i in range(1, ranges)]
+    bounds = values.groupBy(group).agg(
+        F.percentile_approx(value, cuts, accuracy).alias("_bounds")
+    )
+    with_bounds = join_small(spark, values, bounds, [group], how="left", name="rank_ranges")
+    above = F.size(F.filter(F.coalesce("_bounds", F.array()), lambda b: b > F.col(value)))
+    chunk = F.when(F.col(value).isNull(), F.lit(ranges)).otherwise(above).cast("long")
+    chunked = with_bounds.withColumn(CHUNK, chunk).drop("_bounds").withColumn("_one", F.lit(1).cast("long"))
+    counted = with_running_sums(
+        co_partition(chunked, [group]), [group], [F.col(value).desc_nulls_last()], ["_one"]
+    )
+    ranks = counted.select(group, value, F.col("_one_running").cast("int").alias("rank"))
+    return df.join(ranks, df[group].eqNullSafe(ranks[group]) & df[value].eqNullSafe(ranks[value])).drop(
+        ranks[group]
+    ).drop(ranks[value])

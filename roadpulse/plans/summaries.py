@@ -9,11 +9,12 @@ not its readings.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import readings as R
 from roadpulse.functions.time import iso_day_of_week, utc_date, utc_hour, utc_hour_start
+from roadpulse.operators.sequences import dense_rank_desc
 from roadpulse.plans.readings import BANDS_LABEL_SQL, with_feature_readings
 
 # UTC hours that count as peak hours for the travel time index.
@@ -92,13 +93,11 @@ def speed_histogram(valid: DataFrame, bin_width: float = 5.0) -> DataFrame:
 def point_delay_rank_daily(daily: DataFrame) -> DataFrame:
     """Per day, dense rank of points by total delay, highest first.
 
-    One window partition per day holds one row per point, so its size is the
-    number of points, not the number of readings.
+    A day with more points than one task should sort is ranked over value
+    ranges in parallel rather than in one window task (see ``dense_rank_desc``).
     """
-    w = Window.partitionBy("day").orderBy(F.col("total_delay").desc())
-    return daily.select(
-        "point", "day", "total_delay", F.dense_rank().over(w).cast("int").alias("rank")
-    )
+    ranked = dense_rank_desc(daily.select("point", "day", "total_delay"), "day", "total_delay")
+    return ranked.select("point", "day", "total_delay", "rank")
 
 
 def travel_time_index_daily(valid: DataFrame) -> DataFrame:

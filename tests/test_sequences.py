@@ -161,3 +161,17 @@ def test_a_point_with_a_third_of_all_readings_is_split(spark, sf001):
     )
     model = table.build_model_table(skewed, rows_per_chunk=50)
     assert normalize(model.toPandas()) == normalize(table.build_model_table(skewed).toPandas())
+
+
+@pytest.mark.parametrize("ranges", [1, 3, 64])
+def test_distributed_dense_rank_equals_window_dense_rank(spark, ranges):
+    # Made-up values with ties, NULLs and groups of very different sizes.
+    rows = [(g, v) for g in range(4) for v in [5, 5, 3, None, 9, 9, 9, 1, 0, -2][: 3 + 2 * g]]
+    rows += [(7, i % 13) for i in range(400)]
+    df = spark.createDataFrame(rows, "g INT, v INT")
+    got = S.dense_rank_desc(df, "g", "v", ranges=ranges, window_rows=0)
+    w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    want = df.withColumn("rank", F.dense_rank().over(w).cast("int"))
+    assert normalize(got.select("g", "v", "rank").toPandas()) == normalize(want.toPandas())
+    small = S.dense_rank_desc(df, "g", "v")
+    assert normalize(small.select("g", "v", "rank").toPandas()) == normalize(want.toPandas())
