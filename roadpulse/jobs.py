@@ -453,7 +453,10 @@ def latest_point_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def congestion_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Alerts when a point turns stand-still or closed, keeping each point's last label across batches."""
+    """Alerts when a point turns stand-still or closed.
+
+    Each point's last label is kept across micro-batches.
+    """
     folder = run_folder(spark, "congestion_alert_stream")
     handler = stateful.congestion_alert_handler(spark, folder)
     q = stateful.run_batches(

@@ -218,7 +218,8 @@ def dense_rank_desc(
     with_bounds = join_small(spark, values, bounds, [group], how="left", name="rank_ranges")
     above = F.size(F.filter(F.coalesce("_bounds", F.array()), lambda b: b > F.col(value)))
     chunk = F.when(F.col(value).isNull(), F.lit(ranges)).otherwise(above).cast("long")
-    chunked = with_bounds.withColumn(CHUNK, chunk).drop("_bounds").withColumn("_one", F.lit(1).cast("long"))
+    one = F.lit(1).cast("long")
+    chunked = with_bounds.withColumn(CHUNK, chunk).drop("_bounds").withColumn("_one", one)
     counted = with_running_sums(
         co_partition(chunked, [group]), [group], [F.col(value).desc_nulls_last()], ["_one"]
     )
