@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadpulse import jobs
 from roadpulse.functions import responses as P
 from roadpulse.operators import cleaning
+from roadpulse.plans import windows as window_plans
 from roadpulse.schemas import ENVELOPE_SCHEMA, READING_FIELDS
 
 readings = st.fixed_dictionaries(
@@ -89,3 +90,23 @@ def test_backfills_over_covering_ranges_make_up_the_feature_readings(spark, sf00
     assert a.unionByName(b).exceptAll(whole).count() == 0
     assert whole.exceptAll(a.unionByName(b)).count() == 0
     assert jobs.backfill_offset_range(spark, sf001, {0: (5, 4)}).count() == 0
+
+
+def test_collected_messages_reach_the_window_features(spark, sf001):
+    # Messages made by the collector are landed as topic records for the test.
+    messages = jobs.collect_flow_readings(spark, sf001)
+    records = messages.select(
+        F.col("point").cast("binary").alias("key"),
+        F.col("value").cast("binary").alias("value"),
+        F.lit("traffic_events").alias("topic"),
+        F.lit(0).alias("partition"),
+        F.monotonically_increasing_id().alias("offset"),
+        F.col("fetched_at").alias("timestamp"),
+        F.lit(0).alias("timestampType"),
+    )
+    parsed = cleaning.raw_readings(records).select(*READING_FIELDS)
+    extracted = jobs.response_readings(spark, sf001).select(*READING_FIELDS)
+    assert parsed.exceptAll(extracted).count() == 0 and extracted.exceptAll(parsed).count() == 0
+    valid = cleaning.feature_readings(records)
+    windows = window_plans.window_features(valid)
+    assert windows.agg(F.sum("traffic_events_10min")).first()[0] == valid.count() > 0
