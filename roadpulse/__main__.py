@@ -13,19 +13,20 @@ from __future__ import annotations
 import argparse
 import inspect
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse import jobs
 
 
 def available_jobs() -> list[str]:
-    """Names of the functions in ``roadpulse.jobs`` that take (spark, tables_dir)."""
+    """Names of the functions in ``roadpulse.jobs`` that take (spark, tables_dir) and return rows."""
     names = []
     for name, fn in vars(jobs).items():
         if name.startswith("_") or not inspect.isfunction(fn) or fn.__module__ != jobs.__name__:
             continue
-        params = list(inspect.signature(fn).parameters)
-        if params[:2] == ["spark", "tables_dir"]:
+        sig = inspect.signature(fn)
+        returns_rows = sig.return_annotation in ("DataFrame", DataFrame)
+        if list(sig.parameters)[:2] == ["spark", "tables_dir"] and returns_rows:
             names.append(name)
     return sorted(names)
 
