@@ -390,8 +390,14 @@ def run_clean_ingest(
 
 
 def run_raw_ingest(spark: SparkSession, source: TopicFiles | KafkaTopic) -> StreamingQuery:
-    """Print every record, decoded and untruncated, from the earliest offset; keeps no checkpoint."""
-    return queries.run(queries.raw_ingest_stream(_topic(spark, source)), queries.console())
+    """Print every record, decoded and untruncated, from the earliest offset.
+
+    Each start gets a fresh checkpoint folder in the shared folder, so a
+    restart reads the topic from the start again, as the raw view should.
+    """
+    sink = queries.console()
+    fresh = queries.Sink(sink.format, None, f"{run_folder(spark, 'raw_ingest')}/checkpoint", sink.options)
+    return queries.run(queries.raw_ingest_stream(_topic(spark, source)), fresh)
 
 
 def read_clean_ingest(spark: SparkSession, folder: str) -> DataFrame:
