@@ -41,9 +41,10 @@ RECORD_KEYS = ("topic", "partition", "offset")
 class Sink:
     """Where a query writes: a format with its path (or options) and a checkpoint folder.
 
-    ``checkpoint`` may be None only for sinks that need no recovery, such as
-    the console; Spark then keeps a throw-away checkpoint and a restart
-    begins again from the source's starting offsets.
+    Give every query a checkpoint in the shared folder. Without one Spark
+    keeps a throw-away checkpoint on the driver's local disk; for a view
+    that should start over on every restart (the raw console view), use a
+    fresh shared folder per start instead.
     """
 
     format: str = "parquet"
