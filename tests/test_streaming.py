@@ -105,3 +105,17 @@ def test_clean_ingest_drops_redelivered_offsets_across_batches(spark, scratch):
     jobs.run_clean_ingest(spark, source, f"{scratch}/job")
     got = sorted(r["offset"] for r in jobs.read_clean_ingest(spark, f"{scratch}/job").collect())
     assert got == [100, 101, 102]
+
+
+def test_live_raw_ingest_checkpoints_in_the_shared_folder(spark, data_root):
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    runs = os.path.join(root.removeprefix("file:"), "roadpulse", "runs")
+    before = set(os.listdir(runs)) if os.path.isdir(runs) else set()
+    query = jobs.run_raw_ingest(spark, jobs.topic_files(spark, f"{data_root}/sf0.001"))
+    try:
+        query.processAllAvailable()
+        assert query.lastProgress is not None and query.lastProgress["numInputRows"] > 0
+    finally:
+        query.stop()
+    new = [d for d in set(os.listdir(runs)) - before if d.startswith("raw_ingest-")]
+    assert len(new) == 1 and os.path.isdir(os.path.join(runs, new[0], "checkpoint"))
