@@ -96,8 +96,13 @@ def live_collect(
     transport: Transport = http_transport,
     every: str = POLL_EVERY,
     partitions: int = 8,
+    publish: Callable[[DataFrame, KafkaTopic], None] = response_plans.publish_messages,
 ):
-    """Poll every configured point each ``every`` and publish accepted readings to the topic."""
+    """Poll every configured point each ``every`` and publish accepted readings to the topic.
+
+    ``publish`` receives each batch's messages (``point, value, fetched_at``);
+    by default they go to Kafka keyed by point.
+    """
     configured = point_plans.configured_points(points).select("point")
 
     def poll(_tick: DataFrame, batch_id: int) -> None:
@@ -105,7 +110,7 @@ def live_collect(
         path = f"{response_log.rstrip('/')}/batch={batch_id}"
         answers.write.mode("overwrite").parquet(path)
         logged = spark.read.schema(RESPONSE_SCHEMA).parquet(path)
-        response_plans.publish_messages(response_plans.collect_flow_readings(logged), topic)
+        publish(response_plans.collect_flow_readings(logged), topic)
 
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.lit(1).alias("t"))
     return (

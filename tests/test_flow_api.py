@@ -35,3 +35,4 @@ def test_fetch_one_request_per_point(spark):
     assert sorted(m["point"] for m in messages) == ["a", "b"]
     rejected = {r["point"]: r["reason"] for r in responses.rejected_responses(answers).collect()}
     assert rejected == {"down": "transport", "denied": "status"}
+
