@@ -1,0 +1,33 @@
+"""Connected components of a table of links, as Spark joins and aggregates."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadpulse.workspace import materialize
+
+
+def components(links: DataFrame) -> DataFrame:
+    """Rows ``(node, root)``: the smallest node that each linked node can reach.
+
+    ``links`` has columns ``a`` and ``b`` of one orderable type. Every round ties
+    each node's larger neighbours, then its smaller ones, to the smallest node
+    in sight, until one star per component is left. Roots themselves and nodes
+    without a link to another node aren't returned. Minima are aggregated before
+    they are shuffled, and each round is written to the shared folder.
+    """
+    spark = links.sparkSession
+    down = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    down, before = materialize(spark, down.distinct(), "links"), None
+    while True:
+        after = down.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if after == before or not after[0]:
+            return down.select(F.col("a").alias("node"), F.col("b").alias("root"))
+        before = after
+        up = down.select(F.col("b").alias("a"), F.col("a").alias("b"))
+        least = down.union(up).groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        down = up.join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        least = down.groupBy("a").agg(F.min("b").alias("m"))
+        tied = down.join(least, "a").select(F.explode(F.array("a", "b")).alias("a"), F.col("m").alias("b"))
+        down = materialize(spark, tied.where("a <> b").distinct(), "links")
