@@ -150,9 +150,14 @@ def _encoder(tokens: tuple[bytes, ...]) -> Encoder:
     return Encoder(tokens)
 
 
-def _tokens(spark: SparkSession, ranks_path: str | None):
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)
-    return spark.sparkContext.broadcast(read_ranks(path))
+def shared_encoder(spark: SparkSession, ranks_path: str | None = None) -> Callable[[], Encoder]:
+    """For use in tasks: returns the worker's encoder for a rank file that the driver reads.
+
+    ``ranks_path`` defaults to the multilingual ranks in ``TOKENIZER_DIR``. The
+    vocabulary has a fixed size and is sent to each executor once.
+    """
+    tokens = spark.sparkContext.broadcast(read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS_FILE)))
+    return lambda: _encoder(tokens.value)
 
 
 def encode(docs: DataFrame, ranks_path: str | None = None, text: str = "text") -> DataFrame:
@@ -160,13 +165,11 @@ def encode(docs: DataFrame, ranks_path: str | None = None, text: str = "text") -
 
     A null or empty text has no ids (an empty value). Other columns stay as they
     are; a column that is already called ``token_ids`` is replaced.
-    ``ranks_path`` defaults to the multilingual ranks in ``TOKENIZER_DIR``; the
-    vocabulary has a fixed size and is sent to each executor once.
     """
-    tokens = _tokens(docs.sparkSession, ranks_path)
+    encoder_of_worker = shared_encoder(docs.sparkSession, ranks_path)
 
     def make() -> Callable[[Piece], list[pa.Array]]:
-        encoder = _encoder(tokens.value)
+        encoder = encoder_of_worker()
 
         def run(piece: Piece) -> list[pa.Array]:
             texts = piece.rows.column(piece.rows.schema.get_field_index(text))
@@ -186,15 +189,14 @@ def decode(
     character. Null or empty ids give an empty value; an existing column called
     ``decoded`` is replaced.
     """
-    tokens = _tokens(encoded.sparkSession, ranks_path)
+    encoder_of_worker = shared_encoder(encoded.sparkSession, ranks_path)
 
     def make() -> Callable[[Piece], list[pa.Array]]:
-        lookup = tokens.value.__getitem__
+        lookup = encoder_of_worker().tokens.__getitem__
 
         def run(piece: Piece) -> list[pa.Array]:
-            packed = piece.data.view()
             out = [
-                b"".join(map(lookup, np.frombuffer(packed[a:b].tobytes(), "<u4").tolist()))
+                b"".join(map(lookup, np.frombuffer(piece.data[a:b].tobytes(), "<u4").tolist()))
                 for a, b in zip(piece.offsets, piece.offsets[1:], strict=False)
             ]
             return [pa.array(out, pa.binary())]

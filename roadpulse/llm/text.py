@@ -69,9 +69,9 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
-_LOWER = _BYTE.copy()
-_LOWER[0x41:0x5B] = _BYTE[0x61:0x7B]
+BYTE_HASH = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(_BASE))
+LOWER_HASH = BYTE_HASH.copy()
+LOWER_HASH[0x41:0x5B] = BYTE_HASH[0x61:0x7B]
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -106,7 +106,7 @@ def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, lower: bo
     polynomial sum, taken in segments so that memory stays bounded.
     """
     out = np.empty(len(starts), np.uint64)
-    table, i = (_LOWER if lower else _BYTE), 0
+    table, i = (LOWER_HASH if lower else BYTE_HASH), 0
     while i < len(starts):
         at = starts[i]
         j = max(i + 1, int(np.searchsorted(ends, at + _SEGMENT, "right")))
