@@ -28,8 +28,8 @@ NOTICE_PHRASES = {
     "apache license": "apache-2",
     "apache 2 0": "apache-2",
     "bsd license": "bsd",
-    "bsd 2 clause": "bsd",
-    "bsd 3 clause": "bsd",
+    "bsd 2 clause": "bsd-2-clause",
+    "bsd 3 clause": "bsd-3-clause",
     "mozilla public license": "mpl",
     "gnu lesser general public license": "lgpl",
     "gnu general public license": "gpl",

@@ -172,7 +172,7 @@ def train(examples: tuple[str, ...] = EXAMPLES, steps: int = 200) -> Model:
 def decode(model: Model, runs: list[list[str]]) -> list[np.ndarray]:
     """The likeliest labels of each run of words, by Viterbi over all runs at once."""
     order = sorted(range(len(runs)), key=lambda i: -len(runs[i]))
-    sizes = np.array([len(runs[i]) for i in order])
+    sizes = np.array([len(runs[i]) for i in order], np.int64)
     starts = np.concatenate(([0], np.cumsum(sizes)))
     known, n = model.features, len(_LABELS)
     scores = np.zeros((starts[-1], n))

@@ -71,7 +71,7 @@ def train(
 
     Rows of ``labels`` without a label are left out; which others are taken
     depends on a hash of their id only. The ``terms`` that tell the classes apart
-    best get weights. Without documents of both classes, each score is the share
+    best, each on its own, get weights. Without documents of both classes, each score is the share
     of label 1, or 0 without any label. The sample is the only thing collected.
     """
     labels = labels.select(doc_id, F.col(label).cast("int").alias("label")).where("label in (0, 1)")
