@@ -1,13 +1,13 @@
 """Similarity join of documents by shingle sets, with signature trees.
 
 Two documents link when the Jaccard similarity of their sets of word shingles
-reaches a threshold. The join is exact and has three steps.
+reaches a threshold. Links are computed exactly, in three steps.
 
-1. *Routing.* The hash space is cut into so many slices that two linked sets
-   must agree in at least one slice that isn't empty: there are more slices
-   than tokens in which the two can differ. Sets that agree in a slice, or
-   are tied by such sets, form a block, so every link lies within a block. Equal
-   sets count as one, and agreements within a batch are merged before the shuffle.
+1. *Routing.* Each set gets keys, made of several of its minimal hashes each. There
+   are so many keys that two sets at the threshold share none with a probability
+   below ``MISSED``, while sets that merely quote the same passage hardly ever do.
+   Sets that share a key, or are tied by such sets, form a block. Equal sets count
+   as one, and ties within a batch are merged before the shuffle.
 2. *Signature trees.* In each block, sets become token bitmaps in the leaves of
    a tree; a node holds the union of the bitmaps below and the ranges of their
    sizes. Node pairs are visited from the top and dropped as soon as their
@@ -21,7 +21,7 @@ A block too large for one task is dealt out as pairs of parts, each a task.
 
 from __future__ import annotations
 
-import functools
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -34,58 +34,37 @@ from roadpulse.llm.components import components
 from roadpulse.llm.text import mix, pieces, shingles, words
 from roadpulse.workspace import materialize
 
-#: Slices beyond those needed; a set with no more empty slices than this skips them.
-SPARE = 2
+#: Probability that a pair at the threshold has no key in common.
+MISSED = 1e-9
+#: Minimal hashes of a set, at most.
+HASHES = 420
 #: Shingles of a block that one task compares; larger blocks are dealt out in parts.
-TASK_SHINGLES = 4_000_000
+TASK_SHINGLES = 2_000_000
 #: Bits of the filter that keeps sets outside all blocks from being shuffled. Its
 #: size is fixed; a full filter only lets more sets pass on to the exact join.
 FILTER_BITS = 1 << 22
 _LEAF, _FAN, _BITMAP_BYTES = 64, 8, 64 << 20
 
 
-class Slicer:
-    """Keys of a set: one for each slice of the hash space, for each class of sizes.
-
-    A pair is routed by the class of its larger set, so a set also has keys for the
-    class above its own where a partner could be in that one.
-    """
+class Router:
+    """Keys of a set, of which linked sets share at least one but for ``MISSED``."""
 
     def __init__(self, threshold: Fraction) -> None:
-        self.threshold = threshold
-        self.growth = max(Fraction(3, 2), 1 / threshold)
-        self.cuts: dict[int, tuple[np.ndarray, np.ndarray] | None] = {}
-
-    @functools.cached_property
-    def floors(self) -> list[int]:
-        floors = [1]
-        while floors[-1] < 1 << 40:
-            floors.append(max(floors[-1] + 1, int(floors[-1] * self.growth)))
-        return floors
-
-    def slices(self, size_class: int) -> tuple[np.ndarray, np.ndarray] | None:
-        """Inner bounds of the slices of a class, and a salt for each slice."""
-        if size_class not in self.cuts:
-            largest = self.floors[size_class + 1] - 1
-            n = int(2 * largest * (1 - self.threshold) / (1 + self.threshold)) + 1 + SPARE
-            bounds = np.array([(i << 64) // n for i in range(1, n)], np.uint64)
-            salts = mix(np.arange(n, dtype=np.uint64) + np.uint64(size_class << 48))
-            # Where no token may differ, linked sets are equal and need no key.
-            self.cuts[size_class] = (bounds, salts) if n > 1 + SPARE else None
-        return self.cuts[size_class]
+        # The more hashes in a key, the fewer sets below the threshold share it.
+        for self.rows in range(8, 0, -1):
+            self.bands = math.ceil(math.log(MISSED) / math.log1p(-min(float(threshold) ** self.rows, 1 - MISSED)))
+            if self.bands * self.rows <= HASHES:
+                break
+        numbers = mix(np.arange(1, self.bands * self.rows + 1, dtype=np.uint64))
+        self.factors = (numbers >> np.uint64(32)).astype(np.uint32) | np.uint32(1)
+        self.weights = (numbers | np.uint64(1)).reshape(self.bands, self.rows)
 
     def keys(self, tokens: np.ndarray) -> np.ndarray:
-        """Keys of a set, given as its ascending hashes."""
-        sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(mix(tokens))))
-        lowest = int(np.searchsorted(self.floors, len(tokens), "right")) - 1
-        highest = int(np.searchsorted(self.floors, int(len(tokens) / self.threshold), "right")) - 1
-        out = []
-        for size_class in range(lowest, highest + 1):
-            if cut := self.slices(size_class):
-                at = np.concatenate(([0], np.searchsorted(tokens, cut[0]), [len(tokens)]))
-                keys, filled = mix(np.diff(sums[at]) ^ cut[1]), np.diff(at) > 0
-                out.append(keys[filled] if len(keys) - filled.sum() <= SPARE else keys)
-        return np.concatenate(out) if out else np.empty(0, np.uint64)
+        short = (tokens >> np.uint64(32)).astype(np.uint32)
+        least = np.full(len(self.factors), 0xFFFFFFFF, np.uint32)
+        for at in range(0, len(short), 256):
+            least = np.minimum(least, (self.factors[:, None] * short[None, at : at + 256]).min(1))
+        return mix((least.reshape(self.weights.shape) * self.weights).sum(1, dtype=np.uint64))
 
 
 def _sets(batches: Iterator[pa.RecordBatch], text: str, n: int):
@@ -111,14 +90,14 @@ def _nodes(docs: DataFrame, doc_id: str, text: str, n: int) -> DataFrame:
     return docs.select(doc_id, text).mapInArrow(run, f"`{doc_id}` {kind}, n_shingles long, node long")
 
 
-def _agreements(docs: DataFrame, text: str, n: int, slicer: Slicer) -> DataFrame:
-    """Links ``(a, b)`` between different sets that agree in a slice, enough to tie all of them."""
+def _ties(docs: DataFrame, text: str, n: int, router: Router) -> DataFrame:
+    """Pairs ``(a, b)`` of different sets that share a key, enough to tie all that do."""
 
     def run(batches):
         seen: set[int] = set()
         for _, sets, nodes in _sets(batches, text, n):
             new = [i for i, x in enumerate(nodes.tolist()) if len(sets[i]) and not (x in seen or seen.add(x))]
-            keys = [slicer.keys(sets[i]) for i in new]
+            keys = [router.keys(sets[i]) for i in new]
             owner = np.repeat(nodes[new], [len(k) for k in keys])
             keys, first, which = np.unique(
                 np.concatenate(keys or [np.empty(0, np.uint64)]), return_index=True, return_inverse=True
@@ -302,11 +281,11 @@ def link_documents(
     id that can be reached over links, the document's own included. A document
     without words has an empty set and no link. Repeated rows link with each
     other; other columns of ``docs`` don't matter. Sets are told apart by 64-bit
-    hashes.
+    hashes, and a link is overlooked with a probability below ``MISSED``.
     """
-    spark, slicer = docs.sparkSession, Slicer(threshold)
+    spark = docs.sparkSession
     nodes = materialize(spark, _nodes(docs, doc_id, text, shingle_words), "shingle-sets")
-    blocks = components(_agreements(docs, text, shingle_words, slicer))
+    blocks = components(_ties(docs, text, shingle_words, Router(threshold)))
     blocks = materialize(spark, blocks.union(blocks.select("root", "root").distinct()), "blocks")
     sets = materialize(spark, _member_sets(docs, text, shingle_words, blocks), "block-sets")
 
