@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from roadpulse.schemas import READING_SCHEMA, UNKNOWN
 
@@ -21,6 +22,22 @@ FREE_FLOW = "FREE_FLOW"
 CONGESTED_LABELS = (HEAVY, STAND_STILL, CLOSED)
 
 
+_FRAMED = T.StructType(
+    [
+        T.StructField(
+            "reading",
+            T.StructType(
+                [
+                    T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+                    for f in READING_SCHEMA
+                ]
+            ),
+        ),
+        T.StructField("complete", T.BooleanType()),
+    ]
+)
+
+
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
@@ -33,12 +50,30 @@ def decode_utf8(binary: Column | str) -> Column:
 def parse_reading(json_text: Column | str) -> Column:
     """Permissive parse of a reading message into the reading struct.
 
-    Only a JSON object yields fields; names are case-sensitive and other keys
-    are ignored. A field that is absent, null or of the wrong type is NULL
-    while the other fields survive. Text that is not a JSON object (empty,
-    truncated, an array, plain text) gives a struct of NULL fields.
+    Only a text that is one JSON object yields fields; names are case-sensitive
+    and other keys are ignored. A field that is absent, null or of the wrong type
+    is NULL while the other fields survive; so is an infinite number. Any other
+    text (empty, truncated, an array, an object with more text after it) gives
+    a struct of NULL fields.
     """
-    return F.from_json(_col(json_text), READING_SCHEMA)
+    # The member after the message is only reached if the message ends where it should.
+    framed = F.concat(F.lit('{"reading":'), _col(json_text), F.lit(',"complete":true}'))
+    parsed = F.from_json(framed, _FRAMED, {"allowSingleQuotes": "false"})
+
+    def checked(frame: Column) -> Column:
+        reading = F.when(frame["complete"], frame["reading"])
+        return F.struct(*[_typed(reading[f.name], f.dataType).alias(f.name) for f in READING_SCHEMA])
+
+    # Within the array the parse runs once, however many fields are read from it.
+    return F.get(F.transform(F.array(parsed), checked), 0)
+
+
+def _typed(value: Column, kind: T.DataType) -> Column:
+    if isinstance(kind, T.StringType):  # parsed as a variant, which keeps the JSON type
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+    if isinstance(kind, T.DoubleType):
+        return F.when(F.abs(value) != float("inf"), value)
+    return value
 
 
 def normalize_point(point: Column | str) -> Column:

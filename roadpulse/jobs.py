@@ -276,11 +276,11 @@ def _train_and_save(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel
 
 def _saved_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved model for ``tables_dir``; trained and saved first when there is none yet."""
-    try:
-        return delay.load(model_path(spark, tables_dir))
-    except Exception:
-        # Loading a missing model fails in the JVM with a path error.
-        return _train_and_save(spark, tables_dir)[0]
+    path = model_path(spark, tables_dir)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return delay.load(path)  # an error here must not replace the model
+    return _train_and_save(spark, tables_dir)[0]
 
 
 def train_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:

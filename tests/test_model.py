@@ -58,7 +58,7 @@ def test_unseen_road_class_shares_one_index(spark, sf001):
     labels = model.stages[0].labels
     assert labels == sorted(labels)
     odd_row = rows.limit(1).withColumn("frc", F.lit("NOT A CLASS"))
-    assert model.stages[0].transform(odd_row).first()["frc_index"] == float(len(labels))
+    assert model.stages[0].transform(odd_row).first()["frc_class"] == float(len(labels))
 
 
 def test_feature_importance_covers_the_seven_inputs(spark, sf001):
@@ -80,3 +80,12 @@ def test_error_by_point_weights_back_to_the_overall_error(spark, sf001):
     assert jobs.score_delay_batch(spark, sf001).count() == per_point.agg(F.sum("rows")).first()[0]
     forecast = jobs.current_delay_forecast(spark, sf001)
     assert forecast.count() == forecast.select("point").distinct().count()
+
+
+def test_any_number_of_road_classes(spark, sf001, scratch):
+    # Made-up road classes, more than the trees take as categories.
+    rows = _complete(spark, sf001).withColumn("frc", F.concat(F.lit("C"), F.pmod(F.xxhash64("event_time"), F.lit(45))))
+    delay.save(delay.train(rows, max_iter=2), f"{scratch}/classes")
+    loaded = delay.load(f"{scratch}/classes")
+    assert len(loaded.stages[0].labels) == 45
+    assert delay.predict(loaded, rows).where("prediction is not null").count() == rows.count()

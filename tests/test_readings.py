@@ -136,3 +136,25 @@ def test_ratio_and_delay_use_safe_arithmetic(spark):
     row = df.select(R.congestion_ratio("a", "b").alias("r"), R.delay_seconds("c", "d").alias("s")).first()
     assert row["r"] is None and row["s"] is None
     assert df.select(F.lit(1)).count() == 1
+
+
+@pytest.mark.parametrize(
+    "text, point, frc, speed",
+    [
+        ('{"point":"A","frc":"FRC1","currentSpeed":3}', "A", "FRC1", 3.0),
+        ('{"point":123,"frc":3,"currentSpeed":2.5}', None, None, 2.5),
+        ('{"point":{"a":1},"frc":"FRC1"}', None, "FRC1", None),
+        ('{"point":"A"} trailing', None, None, None),
+        ('{"point":"A"}{"point":"B"}', None, None, None),
+        ('{"point":"A"},{"point":"B"}', None, None, None),
+        ('{"point":"A"}] x', None, None, None),
+        ("{'point':'A'}", None, None, None),
+        ('{"point":"A","currentSpeed":"Infinity"}', "A", None, None),
+        ('{"point":"A ]}","currentSpeed":"fast"}', "A ]}", None, None),
+        ('[{"point":"A"}]', None, None, None),
+    ],
+)
+def test_only_one_whole_object_with_typed_fields_is_read(spark, text, point, frc, speed):
+    read = spark.createDataFrame([(text,)], "t string").select(F.inline(F.array(R.parse_reading("t"))))
+    row = read.first()
+    assert (row.point, row.frc, row.currentSpeed) == (point, frc, speed)
