@@ -115,7 +115,8 @@ def speed_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def point_delay_rank_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Points ranked by total delay each day."""
-    return summaries.point_delay_rank_daily(daily_point_summary(spark, tables_dir))
+    daily = materialize(spark, daily_point_summary(spark, tables_dir), "daily_summary")
+    return summaries.point_delay_rank_daily(daily)
 
 
 def travel_time_index_daily(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 A window partitioned by point alone puts all of a point's readings into one
 task; when a single point holds a third of the data that task is the job.
 These operators partition by (key, chunk) instead, where the chunk is a
-bucket of the ordering column (an hour of event time, a block of offsets),
+bucket of the ordering column (a minute of event time, a block of offsets),
 and stitch chunks together through a small per-chunk summary:
 
 1. compute the per-row result inside each (key, chunk) partition;
@@ -19,11 +19,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions.time import floor_micros
-from roadpulse.operators.joins import join_small
 from roadpulse.workspace import materialize
 
 CHUNK = "_chunk"
@@ -34,40 +33,6 @@ def with_chunk(df: DataFrame, chunk: Column) -> DataFrame:
     return df.withColumn(CHUNK, chunk)
 
 
-def balanced_time_chunk(
-    spark: SparkSession,
-    df: DataFrame,
-    keys: Sequence[str],
-    time_col: str,
-    base_micros: int,
-    rows_per_chunk: int,
-    max_splits: int = 4096,
-) -> DataFrame:
-    """Add a chunk column that splits dense (key, time bucket) groups into finer slices.
-
-    Every (key, bucket of ``base_micros``) holding more than
-    ``rows_per_chunk`` rows is cut into equal time slices, enough for about
-    ``rows_per_chunk`` rows each (at most ``max_splits``); other buckets stay
-    whole. Chunk numbers keep the time order, so the stitched operators give
-    the same result as with plain buckets. Counting is a partial aggregate,
-    and only the dense buckets are joined back, with a size-checked
-    broadcast.
-    """
-    based = df.withColumn("_base", floor_micros(time_col, base_micros))
-    counts = based.groupBy(*keys, "_base").agg(F.count(F.lit(1)).alias("_n"))
-    dense = counts.filter(F.col("_n") > rows_per_chunk).select(
-        *keys,
-        "_base",
-        F.least(F.ceil(F.col("_n") / F.lit(rows_per_chunk)), F.lit(max_splits)).alias("_splits"),
-    )
-    joined = join_small(spark, based, dense, [*keys, "_base"], how="left", name="dense_chunks")
-    splits = F.coalesce(F.col("_splits"), F.lit(1)).cast("long")
-    within = F.unix_micros(time_col) - F.col("_base") * F.lit(base_micros)
-    scaled = within * splits
-    sub = ((scaled - F.pmod(scaled, F.lit(base_micros))) / F.lit(base_micros)).cast("long")
-    return joined.withColumn(CHUNK, F.col("_base") * F.lit(max_splits) + sub).drop("_base", "_splits")
-
-
 def co_partition(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash-partition by (key, chunk) once, so that de-duplication, the chunk windows
     and the summary join that follow all reuse this one shuffle."""
@@ -199,7 +164,6 @@ def dense_rank_desc(
     value: str,
     ranges: int = 64,
     accuracy: int = 10_000,
-    window_rows: int = 1_000_000,
 ) -> DataFrame:
     """Add ``rank``: the dense rank of ``value`` within ``group``, highest first, NULLs last.
 
@@ -209,13 +173,12 @@ def dense_rank_desc(
     ranked in its own task, and the ranks of earlier ranges are added from a
     per-range count. Equal values share a rank, as with ``dense_rank``.
     """
-    spark = df.sparkSession
     values = df.select(group, value).distinct()
     cuts = [i / ranges for i in range(1, ranges)]
     bounds = values.groupBy(group).agg(
         F.percentile_approx(value, cuts, accuracy).alias("_bounds")
     )
-    with_bounds = join_small(spark, values, bounds, [group], how="left", name="rank_ranges")
+    with_bounds = values.join(materialize(df.sparkSession, bounds, "rank_ranges"), group, "left")
     above = F.size(F.filter(F.coalesce("_bounds", F.array()), lambda b: b > F.col(value)))
     chunk = F.when(F.col(value).isNull(), F.lit(ranges)).otherwise(above).cast("long")
     one = F.lit(1).cast("long")

@@ -2,9 +2,8 @@
 
 Each point's typical speed per UTC hour (mean and standard deviation over
 all its valid readings) is a small profile: one row per point and hour. It
-is joined back to the readings with a size-checked broadcast, so the
-readings are not shuffled by point, which would send a busy point's
-readings to a few tasks.
+is written once and joined back; Spark broadcasts it when its measured size
+allows, and else shuffles and splits the partitions of busy points.
 """
 
 from __future__ import annotations
@@ -13,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.functions.time import utc_hour
-from roadpulse.operators.joins import MAX_BROADCAST_ROWS, join_small
 from roadpulse.plans.readings import with_feature_readings
+from roadpulse.workspace import materialize
 
 Z_LIMIT = -3.0
 MIN_READINGS = 30
@@ -34,7 +33,6 @@ def speed_anomalies(
     valid: DataFrame,
     z_limit: float = Z_LIMIT,
     min_readings: int = MIN_READINGS,
-    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """Readings whose speed is at least ``-z_limit`` deviations below the point's hourly mean.
 
@@ -45,9 +43,7 @@ def speed_anomalies(
         (F.col("profile_readings") >= min_readings) & (F.col("speed_stddev") > 0)
     )
     open_roads = valid.filter(~F.col("roadClosure")).withColumn("hour", utc_hour("event_time"))
-    joined = join_small(
-        spark, open_roads, profile, ["point", "hour"], name="speed_profile", max_rows=max_broadcast_rows
-    )
+    joined = open_roads.join(materialize(spark, profile, "speed_profile"), ["point", "hour"])
     z = (F.col("currentSpeed") - F.col("typical_speed")) / F.col("speed_stddev")
     return joined.withColumn("z_score", z).filter(F.col("z_score") <= z_limit).select(
         "point",

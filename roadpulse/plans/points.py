@@ -9,13 +9,12 @@ broadcast threshold, falling back to a shuffled join otherwise.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions.time import MICROS_PER_MINUTE, floor_micros, utc_date
 from roadpulse.plans.readings import with_feature_readings
+from roadpulse.workspace import materialize
 
 WINDOWS_PER_DAY = 144
 
@@ -49,15 +48,6 @@ def unknown_points(configured: DataFrame, valid: DataFrame) -> DataFrame:
     return _reading_stats(valid).join(configured.select("point"), "point", "left_anti")
 
 
-def _day_range(valid: DataFrame) -> tuple[dt.date, dt.date] | None:
-    bounds = valid.agg(
-        F.min(utc_date("event_time")).alias("lo"), F.max(utc_date("event_time")).alias("hi")
-    ).first()
-    if bounds is None or bounds["lo"] is None:
-        return None
-    return bounds["lo"], bounds["hi"]
-
-
 def point_day_availability(configured: DataFrame, valid: DataFrame) -> DataFrame:
     """Per configured point and day, the share of the day's 144 windows holding a valid reading.
 
@@ -72,11 +62,11 @@ def point_day_availability(configured: DataFrame, valid: DataFrame) -> DataFrame
         .groupBy("point", "day")
         .agg(F.count(F.lit(1)).alias("windows_with_data"))
     )
-    bounds = _day_range(valid)
-    if bounds is None:
+    filled = materialize(valid.sparkSession, filled, "filled_windows")
+    lo, hi = filled.agg(F.min("day"), F.max("day")).first()
+    if lo is None:
         grid = configured.select("point", F.lit(None).cast("date").alias("day")).limit(0)
     else:
-        lo, hi = bounds
         days = F.sequence(F.lit(lo), F.lit(hi), F.expr("INTERVAL 1 DAY"))
         grid = configured.select("point", F.explode(days).alias("day"))
     joined = grid.join(filled, ["point", "day"], "left")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.functions.time import MICROS_PER_HOUR, floor_micros
+from roadpulse.functions.time import MICROS_PER_HOUR, MICROS_PER_MINUTE, floor_micros
 from roadpulse.models import table as model_table
 from roadpulse.operators import cleaning
 from roadpulse.operators import sequences as S
@@ -75,8 +75,6 @@ HISTORY_SCHEMA = T.StructType(
         T.StructField("delay_seconds", T.IntegerType()),
     ]
 )
-# Batches spanning more event hours than this read history by partition filter.
-MAX_LISTED_HOURS = 2_000
 _HISTORY_FILES_SCHEMA = T.StructType(
     HISTORY_SCHEMA.fields
     + [T.StructField("hour", T.LongType()), T.StructField("batch", T.LongType())]
@@ -158,7 +156,7 @@ def read_status(spark: SparkSession, folder: str, batch_id: int) -> DataFrame:
 
 
 def congestion_alert_handler(
-    spark: SparkSession, folder: str, chunk_micros: int = MICROS_PER_HOUR
+    spark: SparkSession, folder: str, chunk_micros: int = MICROS_PER_MINUTE
 ) -> Callable[[DataFrame, int], None]:
     """Emit alerts when a point turns stand-still or closed, carrying its last label across batches.
 
@@ -211,9 +209,7 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/alerts").drop("batch")
 
 
-def model_table_handler(
-    spark: SparkSession, folder: str, chunk_micros: int = MICROS_PER_HOUR
-) -> Callable[[DataFrame, int], None]:
+def model_table_handler(spark: SparkSession, folder: str) -> Callable[[DataFrame, int], None]:
     """Append each batch's model-table rows, with trailing means over earlier and current readings.
 
     Valid readings of every batch are kept in ``history`` (partitioned by
@@ -237,17 +233,13 @@ def model_table_handler(
         last_hour = int(hi.timestamp() * 1_000_000) // MICROS_PER_HOUR
         reader = spark.read.schema(_HISTORY_FILES_SCHEMA).option("basePath", history)
         try:
-            if last_hour - first_hour < MAX_LISTED_HOURS:
-                # Only the hour folders that can hold frame rows are listed and read.
-                hours = ",".join(str(h) for h in range(first_hour, last_hour + 1))
-                earlier = reader.parquet(f"{history}/hour={{{hours}}}")
-            else:
-                earlier = reader.parquet(history).filter(F.col("hour") >= first_hour)
-            earlier = earlier.filter(
-                (F.col("batch") < batch_id) & (F.unix_micros("event_time") >= lo_micros)
+            earlier = reader.parquet(history).filter(
+                F.col("hour").between(first_hour, last_hour)
+                & (F.col("batch") < batch_id)
+                & (F.unix_micros("event_time") >= lo_micros)
             ).select(*HISTORY_SCHEMA.fieldNames())
         except AnalysisException:
-            # No earlier readings in these hours (always so for the first batch).
+            # No history before the first batch.
             earlier = spark.createDataFrame([], HISTORY_SCHEMA)
         context = earlier.select(
             "point",
@@ -261,7 +253,7 @@ def model_table_handler(
             F.lit(False).alias(model_table.EMIT),
         )
         rows = fresh.withColumn(model_table.EMIT, F.lit(True)).unionByName(context)
-        out = model_table.trailing_means(rows, chunk_micros=chunk_micros)
+        out = model_table.trailing_means(rows)
         _write_output(out.select(*model_table.MODEL_TABLE_COLUMNS), output, batch_id)
         (
             valid.select(*HISTORY_SCHEMA.fieldNames())

@@ -1,25 +1,18 @@
-"""The size-checked join gives the same rows whether it broadcasts or shuffles."""
+"""Joins of readings to small derived tables give the same rows whether Spark broadcasts or shuffles."""
 
 from __future__ import annotations
 
 from roadpulse import jobs
-from roadpulse.operators.joins import join_small
 from roadpulse.plans import anomalies
 from tests.compare import normalize
 
 
-def test_broadcast_and_shuffled_paths_agree(spark):
-    large = spark.createDataFrame([(i % 7, i) for i in range(200)], "k INT, v INT")
-    small = spark.createDataFrame([(k, f"name-{k}") for k in range(5)], "k INT, name STRING")
-    broadcast = join_small(spark, large, small, ["k"], how="left", max_rows=100)
-    shuffled = join_small(spark, large, small, ["k"], how="left", max_rows=0)
-    assert "Broadcast" in broadcast._jdf.queryExecution().executedPlan().toString()
-    assert normalize(broadcast.toPandas()) == normalize(shuffled.toPandas())
-    assert shuffled.filter("name IS NULL").count() == sum(1 for i in range(200) if i % 7 >= 5)
-
-
 def test_anomalies_do_not_depend_on_the_join_path(spark, sf001):
     valid = jobs.feature_readings(spark, sf001)
-    broadcast = anomalies.speed_anomalies(spark, valid)
-    shuffled = anomalies.speed_anomalies(spark, valid, max_broadcast_rows=0)
-    assert normalize(shuffled.toPandas()) == normalize(broadcast.toPandas())
+    broadcast = normalize(anomalies.speed_anomalies(spark, valid).toPandas())
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert normalize(anomalies.speed_anomalies(spark, valid).toPandas()) == broadcast
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)

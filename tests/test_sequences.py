@@ -88,79 +88,41 @@ def test_trailing_means_example(spark):
         "point STRING, event_time TIMESTAMP, currentSpeed DOUBLE, freeFlowSpeed DOUBLE, "
         "congestion_ratio DOUBLE, hour INT, frc STRING, delay_seconds INT",
     )
-    for chunk in (10 * MICROS_PER_MINUTE, 60 * MICROS_PER_MINUTE):
-        got = table.trailing_means(df, chunk_micros=chunk).orderBy("event_time").collect()
-        assert [r["avg_speed_last10min"] for r in got] == [None, 10.0, 15.0, 25.0]
-        assert [r["avg_delay_last10min"] for r in got] == [None, 10.0, 15.0, 25.0]
-
-
-def test_model_table_with_small_chunks(spark, odd):
-    valid = _valid(spark, odd)
-    small = table.build_model_table(valid, chunk_micros=10 * MICROS_PER_MINUTE)
-    assert normalize(small.toPandas()) == normalize(table.build_model_table(valid).toPandas())
-
-
-@pytest.mark.parametrize("rows_per_chunk", [3, 8])
-def test_balanced_chunks_split_dense_points_exactly(spark, odd, rows_per_chunk):
-    valid = _valid(spark, odd)
-    got = episodes.condition_transitions(valid, rows_per_chunk=rows_per_chunk)
-    assert normalize(got.toPandas()) == normalize(_brute_transitions(valid).toPandas())
-    runs = episodes.congestion_episodes(valid, rows_per_chunk=rows_per_chunk)
-    want = _brute_runs(valid, F.col("traffic_condition").isin("HEAVY", "STAND STILL", "CLOSED"))
-    assert normalize(runs.select("point", "started_at", "ended_at", "readings").toPandas()) == normalize(want.toPandas())
-    # The busiest point's hours are really cut into several chunks.
-    chunked = episodes.distinct_readings(valid, rows_per_chunk=rows_per_chunk)
-    per_hour = chunked.groupBy("point", F.floor(F.col("_chunk") / 4096).alias("h")).agg(
-        F.countDistinct("_chunk").alias("chunks")
-    )
-    assert per_hour.agg(F.max("chunks")).first()[0] > 1
+    got = table.trailing_means(df).orderBy("event_time").collect()
+    assert [r["avg_speed_last10min"] for r in got] == [None, 10.0, 15.0, 25.0]
+    assert [r["avg_delay_last10min"] for r in got] == [None, 10.0, 15.0, 25.0]
+    # An absurd speed only touches the means of the 10 minutes after it.
+    huge = df.withColumn("currentSpeed", F.when(F.col("currentSpeed") == 10, 1e30).otherwise(F.col("currentSpeed")))
+    got = table.trailing_means(huge).orderBy("event_time").collect()
+    assert [r["avg_speed_last10min"] for r in got] == [None, 1e30, 5e29, 25.0]
 
 
-def test_gaps_with_balanced_chunks(spark, odd):
-    valid = _valid(spark, odd)
-    got = episodes.reading_gaps(valid, rows_per_chunk=2)
-    assert normalize(got.toPandas()) == normalize(episodes.reading_gaps(valid).toPandas())
+def _brute_means(valid):
+    frame = Window.partitionBy("point").orderBy(F.unix_micros("event_time")).rangeBetween(-table.FRAME_MICROS, -1)
+    means = table.model_rows(valid).withColumn("avg_speed_last10min", F.avg("currentSpeed").over(frame))
+    return means.withColumn("avg_delay_last10min", F.avg("delay_seconds").over(frame))
 
 
-@pytest.mark.parametrize("rows_per_chunk", [2, 25])
-def test_model_table_from_prefix_sums(spark, odd, rows_per_chunk):
+def test_trailing_means_equal_a_window_over_the_whole_point(spark, odd):
     valid = _valid(spark, odd)
-    got = table.build_model_table(valid, rows_per_chunk=rows_per_chunk)
-    assert normalize(got.toPandas()) == normalize(table.build_model_table(valid).toPandas())
-
-
-def test_prefix_sums_on_the_documented_example(spark):
-    t0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
-    times = [t0, t0 + dt.timedelta(minutes=5), t0 + dt.timedelta(minutes=10), t0 + dt.timedelta(minutes=10, seconds=1)]
-    rows = [("P", t, float(s), 0, s) for t, s in zip(times, [10, 20, 30, 40])]
-    df = spark.createDataFrame(rows, "point STRING, event_time TIMESTAMP, currentSpeed DOUBLE, hour INT, delay_seconds INT")
-    got = table.trailing_means_by_prefix(df, rows_per_chunk=1).orderBy("event_time").collect()
-    assert [r["avg_speed_last10min"] for r in got] == [None, 10.0, 15.0, 25.0]
-    assert [r["avg_delay_last10min"] for r in got] == [None, 10.0, 15.0, 25.0]
+    got = table.build_model_table(valid)
+    assert normalize(got.toPandas()) == normalize(_brute_means(valid).select(*got.columns).toPandas())
 
 
 def test_a_point_with_a_third_of_all_readings_is_split(spark, sf001):
     # Skewed input made for the test: every third reading is moved to one point.
     valid = _valid(spark, sf001)
-    skewed = valid.withColumn(
-        "point", F.when(F.col("offset") % 3 == 0, F.lit("HOT")).otherwise(F.col("point"))
-    )
-    total = skewed.count()
+    skewed = valid.withColumn("point", F.when(F.col("offset") % 3 == 0, F.lit("HOT")).otherwise(F.col("point")))
     hot = skewed.filter("point = 'HOT'").count()
-    assert hot * 4 > total
-    chunked = episodes.distinct_readings(skewed, rows_per_chunk=50)
+    assert hot * 4 > skewed.count()
+    chunked = episodes.distinct_readings(skewed)
     biggest = chunked.groupBy("point", "_chunk").count().agg(F.max("count")).first()[0]
     # No chunk holds more than a small fraction of the hot point's readings.
     assert biggest < hot / 20
-    got = episodes.condition_transitions(skewed, rows_per_chunk=50)
+    got = episodes.condition_transitions(skewed)
     assert normalize(got.toPandas()) == normalize(_brute_transitions(skewed).toPandas())
-    runs = episodes.congestion_episodes(skewed, rows_per_chunk=50)
-    want = _brute_runs(skewed, F.col("traffic_condition").isin("HEAVY", "STAND STILL", "CLOSED"))
-    assert normalize(runs.select("point", "started_at", "ended_at", "readings").toPandas()) == normalize(
-        want.toPandas()
-    )
-    model = table.build_model_table(skewed, rows_per_chunk=50)
-    assert normalize(model.toPandas()) == normalize(table.build_model_table(skewed).toPandas())
+    model = table.build_model_table(skewed)
+    assert normalize(model.toPandas()) == normalize(_brute_means(skewed).select(*model.columns).toPandas())
 
 
 @pytest.mark.parametrize("ranges", [1, 3, 64])
@@ -169,7 +131,7 @@ def test_distributed_dense_rank_equals_window_dense_rank(spark, ranges):
     rows = [(g, v) for g in range(4) for v in [5, 5, 3, None, 9, 9, 9, 1, 0, -2][: 3 + 2 * g]]
     rows += [(7, i % 13) for i in range(400)]
     df = spark.createDataFrame(rows, "g INT, v INT")
-    got = S.dense_rank_desc(df, "g", "v", ranges=ranges, window_rows=0)
+    got = S.dense_rank_desc(df, "g", "v", ranges=ranges)
     w = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
     want = df.withColumn("rank", F.dense_rank().over(w).cast("int"))
     assert normalize(got.select("g", "v", "rank").toPandas()) == normalize(want.toPandas())
