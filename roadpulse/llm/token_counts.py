@@ -49,28 +49,32 @@ def count_by_line(
         encoder = encoder_of_worker()
         sizes = np.array([len(token) for token in encoder.tokens], np.int64)
         for piece in pieces(batches, text):
-            columns, rows = [[] for _ in names[1:]], []
-            for a, b in zip(piece.offsets, piece.offsets[1:], strict=False):
-                data = piece.data[a:b]
-                ids = np.frombuffer(encoder.encode(data.tobytes().decode("utf-8", "replace")), "<u4")
-                tokens = np.concatenate(([0], np.cumsum(sizes[ids])))
-                bounds = np.unique(np.concatenate(([0], np.flatnonzero(data == 0x0A) + 1, [len(data)])))
-                bounds = bounds if len(bounds) > 1 else np.array([0, 0])
-                n = len(bounds) - 1
-                section, crossing = attribute(tokens, bounds) if len(ids) else (np.zeros(0, np.int64), np.zeros(0, bool))
-                chars = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[bounds]
-                parts = (
-                    np.arange(n),
-                    chars[:-1],
-                    chars[1:],
-                    np.bincount(section, minlength=n),
-                    np.bincount(section[crossing], minlength=n),
-                )
-                for column, part in zip(columns, parts, strict=True):
-                    column.append(part.astype(np.int64))
-                rows.append(n)
-            ids = piece.rows.column(0).take(pa.array(np.repeat(np.arange(len(rows)), rows)))
-            yield pa.RecordBatch.from_arrays([ids, *(pa.array(np.concatenate(c)) for c in columns)], names=names)
+            # All texts of a piece at once: their bytes lie one after the other.
+            texts = [
+                piece.data[a:b].tobytes().decode("utf-8", "replace")
+                for a, b in zip(piece.offsets, piece.offsets[1:], strict=False)
+            ]
+            raw = [t.encode() for t in texts]  # as the encoder sees them, also where bytes were no text
+            offsets, data = np.append(0, np.cumsum([len(r) for r in raw])), np.frombuffer(b"".join(raw), np.uint8)
+            packed = [encoder.encode(t) for t in texts]
+            ends = np.cumsum(sizes[np.frombuffer(b"".join(packed), "<u4")])
+            # A line starts with its text or after a line break within it.
+            breaks = np.setdiff1d(np.flatnonzero(data == 0x0A) + 1, offsets)
+            row = np.concatenate((np.arange(len(texts)), np.searchsorted(offsets, breaks, "right") - 1))
+            order = np.argsort(row, kind="stable")
+            row, starts = row[order], np.concatenate((offsets[:-1], breaks))[order]
+            bounds, n = np.append(starts, len(data)), len(starts)
+            section, crossing = attribute(np.append(0, ends), bounds)
+            chars = np.append(0, np.cumsum((data & 0xC0) != 0x80))
+            parts = (
+                np.arange(n) - np.searchsorted(row, row),
+                chars[starts] - chars[offsets[row]],
+                chars[bounds[1:]] - chars[offsets[row]],
+                np.bincount(section, minlength=n),
+                np.bincount(section[crossing], minlength=n),
+            )
+            ids = piece.rows.column(0).take(pa.array(row))
+            yield pa.RecordBatch.from_arrays([ids, *(pa.array(p.astype(np.int64)) for p in parts)], names=names)
 
     schema = f"`{doc_id}` {kind}, " + ", ".join(f"{name} long" for name in names[1:]).replace("end", "`end`")
     return docs.select(doc_id, text).mapInArrow(run, schema)
