@@ -1 +1 @@
-"""DataFrame steps shared by the jobs: cleaning, ordered per-key operators, size-checked joins."""
+"""DataFrame steps shared by the jobs: cleaning and ordered per-key operators."""

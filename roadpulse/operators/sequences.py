@@ -22,7 +22,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from roadpulse.functions.time import floor_micros
 from roadpulse.workspace import materialize
 
 CHUNK = "_chunk"
