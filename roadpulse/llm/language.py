@@ -13,9 +13,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.llm.sampling import sample_ids
 from roadpulse.llm.text import LOWER_HASH, Piece, pieces, with_columns
 
 BUCKETS = 1 << 12
@@ -72,9 +73,7 @@ def train(
     rows = rows.where("lang is not null and text is not null")
     languages = sorted(r.lang for r in rows.select("lang").distinct().collect())
     each = max(1, sample // max(1, len(languages)))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64(doc_id), doc_id))
-    chosen = rows.select(doc_id, "lang").withColumn("rank", rank).where(F.col("rank") <= each)
-    chosen = chosen.select(doc_id, F.col("lang").alias("label")).distinct()
+    chosen = sample_ids(rows, doc_id, "lang", each).withColumnRenamed("lang", "label")
     rows = rows.join(F.broadcast(chosen), doc_id).select("text", "label")
 
     def read(batches):

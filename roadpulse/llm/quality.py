@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.llm.sampling import sample_ids
 from roadpulse.llm.text import NOT_SPACE, Piece, hash_spans, pieces, shingles, with_columns, words
 
 BUCKETS = 1 << 16
@@ -101,8 +102,7 @@ def train(
     be broadcast. Tasks add up their own counts before the shuffle, and only the
     fixed number of buckets reaches the driver. Without trusted text all are 0.
     """
-    ids = trusted.select(doc_id).where(F.col(doc_id).isNotNull()).distinct()
-    ids = ids.orderBy(F.xxhash64(doc_id), doc_id).limit(sample).withColumn("trusted", F.lit(True))
+    ids = sample_ids(trusted.select(doc_id, F.lit(True).alias("trusted")), doc_id, "trusted", sample)
     rows = docs.select(doc_id, F.col(text).alias("text")).join(F.broadcast(ids), doc_id, "left")
 
     def count(batches):

@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.llm.sampling import sample_ids
 from roadpulse.llm.text import WORD_BYTES, Piece, hash_spans, pieces, spans, with_columns
 
 BUCKETS = 1 << 18
@@ -75,10 +76,8 @@ def train(
     of label 1, or 0 without any label. The sample is the only thing collected.
     """
     labels = labels.select(doc_id, F.col(label).cast("int").alias("label")).where("label in (0, 1)")
-    half = [
-        labels.where(F.col("label") == y).orderBy(F.xxhash64(doc_id), doc_id).limit(sample // 2) for y in (0, 1)
-    ]
-    rows = docs.select(doc_id, F.col(text).alias("text")).join(F.broadcast(half[0].union(half[1])), doc_id)
+    chosen = sample_ids(labels, doc_id, "label", sample // 2)
+    rows = docs.select(doc_id, F.col(text).alias("text")).join(F.broadcast(chosen), doc_id)
 
     def read(batches):
         for piece in pieces(batches):

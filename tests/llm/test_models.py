@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from roadpulse.llm import language, quality, toxicity
+from roadpulse.llm.sampling import sample_ids
 from tests.llm.conftest import prose
 
 
@@ -57,3 +58,14 @@ def test_quality_measures(spark):
         spark.createDataFrame([(1, text)], "doc_id long, text string"), spark.range(0).toDF("doc_id"))).first()
     assert (row.n_words, row.word_chars, row.n_symbols, row.n_dup_lines, row.n_repeat_words) == (19, 27, 2, 1, 16)
     assert row.base_failed and not row.kept
+
+
+def test_samples_take_the_smallest_hashes_of_each_group(spark):
+    ids = spark.range(20_000).union(spark.range(300)).select("id", F.when(F.col("id") % 10 == 0, "few").otherwise("many").alias("kind"))
+    found = sample_ids(ids, "id", "kind", 100).collect()
+    hashed = ids.distinct().withColumn("hash", F.xxhash64("id")).collect()
+    for kind in ("few", "many"):
+        least = sorted((r for r in hashed if r.kind == kind), key=lambda r: r.hash)[:100]
+        assert {r.id for r in found if r.kind == kind} == {r.id for r in least}
+    assert len(found) == 200
+    assert sample_ids(ids.where("id < 0"), "id", "kind", 5).count() == 0
