@@ -11,9 +11,11 @@ blocks live in ``roadpulse.plans``, ``roadpulse.streaming`` and
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.models import delay, table
@@ -29,7 +31,7 @@ from roadpulse.plans import (
     topic_health,
     windows,
 )
-from roadpulse.schemas import MODEL_TABLE_SCHEMA, WINDOW_FEATURE_SCHEMA
+from roadpulse.schemas import MODEL_TABLE_SCHEMA, WINDOW_FEATURE_COLUMNS, WINDOW_FEATURE_SCHEMA
 from roadpulse.sources.tables import (
     FLOW_MESSAGES,
     read_messages,
@@ -41,7 +43,7 @@ from roadpulse.sources.tables import (
 )
 from roadpulse.sources.topic import KafkaTopic, TopicFiles, read_topic_stream
 from roadpulse.streaming import queries, stateful
-from roadpulse.workspace import job_folder, materialize, run_folder
+from roadpulse.workspace import exists, job_folder, materialize, run_folder
 
 
 def _feature_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -228,9 +230,18 @@ def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return episodes.reading_gaps(_feature_readings(spark, tables_dir))
 
 
-def collect_flow_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Accepted API answers as topic messages keyed by point."""
-    return responses.collect_flow_readings(read_responses(spark, tables_dir))
+def collect_flow_readings(
+    spark: SparkSession,
+    tables_dir: str,
+    topic: KafkaTopic | None = None,
+    publish: Callable[[DataFrame, KafkaTopic], None] = responses.publish_messages,
+) -> DataFrame:
+    """Accepted API answers as topic messages keyed by point; published when a ``topic`` is given.
+
+    Rejected answers are kept next to the messages, in the run's folder.
+    """
+    folder = run_folder(spark, "collected")
+    return responses.collect(spark, read_responses(spark, tables_dir), folder, topic, publish)
 
 
 def rejected_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -248,9 +259,23 @@ def response_status_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     return responses.response_status_summary(read_responses(spark, tables_dir))
 
 
+def model_table_path(spark: SparkSession, tables_dir: str) -> str:
+    """Where the model table of ``tables_dir`` is kept; a changed topic has another path."""
+    meta = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
+    files = spark.read.parquet(table_path(tables_dir, FLOW_MESSAGES)).select(*meta).distinct()
+    state = files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0]
+    return job_folder(spark, "tables", f"model_table-{_digest(tables_dir)}-{_digest(str(state))}")
+
+
 def build_model_table(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The delay-model table: one row per valid reading with trailing means and the label."""
-    return table.build_model_table(_feature_readings(spark, tables_dir))
+    """The delay-model table: one row per valid reading with trailing means and the label.
+
+    It is written once for each state of the topic; training and scoring read the same table.
+    """
+    path = model_table_path(spark, tables_dir)
+    if not exists(spark, f"{path}/_SUCCESS"):
+        table.build_model_table(_feature_readings(spark, tables_dir)).write.mode("overwrite").parquet(path)
+    return spark.read.schema(MODEL_TABLE_SCHEMA).parquet(path)
 
 
 def _complete_model_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -267,9 +292,7 @@ def model_path(spark: SparkSession, tables_dir: str) -> str:
 
 
 def _train_and_save(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel, DataFrame]:
-    # Training rows are written once, so the boosting iterations read files
-    # instead of re-parsing the topic, and a lost executor recomputes nothing.
-    rows = materialize(spark, _complete_model_rows(spark, tables_dir), "delay_training_rows")
+    rows = _complete_model_rows(spark, tables_dir)
     model = delay.train(spread_small_scan(spark, rows))
     delay.save(model, model_path(spark, tables_dir))
     return model, rows
@@ -278,8 +301,7 @@ def _train_and_save(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel
 def _saved_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved model for ``tables_dir``; trained and saved first when there is none yet."""
     path = model_path(spark, tables_dir)
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    if folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+    if exists(spark, path):
         return delay.load(path)  # an error here must not replace the model
     return _train_and_save(spark, tables_dir)[0]
 
@@ -299,8 +321,7 @@ def score_delay_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def evaluate_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train before a cutoff, score after it, and compare with a constant baseline."""
-    rows = materialize(spark, _complete_model_rows(spark, tables_dir), "delay_evaluation_rows")
-    return delay.evaluate_after_cutoff(spread_small_scan(spark, rows))
+    return delay.evaluate_after_cutoff(spread_small_scan(spark, _complete_model_rows(spark, tables_dir)))
 
 
 def delay_model_feature_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -364,8 +385,9 @@ def run_window_features(
 
 
 def read_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    """The window feature table, as committed by the stream's sink log."""
-    return spark.read.schema(WINDOW_FEATURE_SCHEMA).parquet(f"{folder}/table")
+    """The window feature table: what the stream's sink log committed, with backfilled windows in place."""
+    appended = spark.read.schema(WINDOW_FEATURE_SCHEMA).parquet(f"{folder}/table")
+    return store.with_corrections(spark, appended, f"{folder}/backfilled")
 
 
 def run_clean_ingest(
@@ -488,16 +510,35 @@ def model_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stateful.read_model_table(spark, folder)
 
 
+def run_delay_scores(
+    spark: SparkSession,
+    model_table: str,
+    model: PipelineModel,
+    folder: str,
+    available_now: bool = True,
+    to_console: bool = False,
+) -> StreamingQuery:
+    """Score rows of the model table at path ``model_table`` as they arrive.
+
+    Predictions go to ``folder/table`` or to the console. With ``available_now`` off the
+    query keeps running. Either way a restart goes on from ``folder/checkpoint``.
+    """
+    rows = stream_table(spark, model_table, MODEL_TABLE_SCHEMA)
+    scored = delay.predict(model, table.complete_rows(rows)).select("point", "event_time", "prediction")
+    if to_console:
+        sink = queries.Sink("console", None, f"{folder}/checkpoint", (("truncate", "false"),))
+    else:
+        sink = queries.Sink("parquet", f"{folder}/table", f"{folder}/checkpoint")
+    return queries.run_to_end(scored, sink) if available_now else queries.run(scored, sink)
+
+
 def score_delay_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Score the model table as a stream with the saved model, loaded once at start."""
-    folder = run_folder(spark, "score_delay_stream")
-    build_model_table(spark, tables_dir).write.parquet(f"{folder}/model_table")
-    model = _saved_model(spark, tables_dir)
-    rows = stream_table(spark, f"{folder}/model_table", MODEL_TABLE_SCHEMA)
-    scored = delay.predict(model, table.complete_rows(rows)).select("point", "event_time", "prediction")
+    build_model_table(spark, tables_dir)
     # A fresh checkpoint per run: a restart scores from the start.
-    queries.run_to_end(scored, queries.Sink("parquet", f"{folder}/scored", f"{folder}/checkpoint"))
-    return spark.read.parquet(f"{folder}/scored")
+    folder = run_folder(spark, "score_delay_stream")
+    run_delay_scores(spark, model_table_path(spark, tables_dir), _saved_model(spark, tables_dir), folder)
+    return spark.read.parquet(f"{folder}/table")
 
 
 def parsed_readings_path(spark: SparkSession, tables_dir: str) -> str:
@@ -532,6 +573,37 @@ def backfill_offset_range(
     return backfill
 
 
+def backfill_windows(
+    spark: SparkSession,
+    tables_dir: str,
+    ranges: dict[int, tuple[int, int]] | None = None,
+    folder: str | None = None,
+) -> DataFrame:
+    """Recompute the closed windows that inclusive offset ranges touch, and replace them.
+
+    ``folder`` is that of a ``run_window_features`` job; without it the window stream
+    runs first, into a new one. Windows come from all of their readings, inside the
+    ranges or not. Those that end within 10 minutes of the latest reading are left to
+    the live job. ``read_feature_table`` then shows each point and window once.
+    Returns the recomputed windows. Without ``ranges`` the later half of every
+    partition's offsets is taken.
+    """
+    if folder is None:
+        folder = run_folder(spark, "backfill_windows")
+        run_window_features(spark, topic_files(spark, tables_dir), folder)
+    records = read_messages(spark, tables_dir)
+    if ranges is None:
+        ranges = store.later_half(store.full_offset_ranges(records))
+    touches = store.in_offset_ranges(ranges)
+    found = windows.touched_window_features(readings.feature_readings(records), touches)
+    found = materialize(spark, found, "touched_windows")
+    latest = found.agg(F.max(F.unix_micros("last_event"))).first()[0] or 0
+    closed = F.unix_micros("window_end") <= latest - 10 * 60 * 1_000_000
+    recomputed = found.filter(F.col("touched") & closed).select(*WINDOW_FEATURE_COLUMNS)
+    store.merge_windows(spark, recomputed, f"{folder}/backfilled")
+    return recomputed
+
+
 def speed_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Readings at least three deviations slower than their point's usual speed at that hour."""
     return anomalies.speed_anomalies(spark, _feature_readings(spark, tables_dir))

@@ -18,6 +18,7 @@ are written to the log once per micro-batch before anything else reads them.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -32,6 +33,7 @@ from roadpulse.plans import responses as response_plans
 from roadpulse.schemas import RESPONSE_SCHEMA
 from roadpulse.sources.topic import KafkaTopic
 
+CONNECT_TIMEOUT = 10.0
 READ_TIMEOUT = 30.0
 POLL_EVERY = "10 seconds"
 
@@ -40,11 +42,39 @@ POLL_EVERY = "10 seconds"
 Transport = Callable[[str, dict, float], tuple[int, str]]
 
 
+class _Connecting:
+    """Gives up connecting after ``CONNECT_TIMEOUT``; the request's own timeout is for reading."""
+
+    def connect(self) -> None:
+        reading, self.timeout = self.timeout, CONNECT_TIMEOUT
+        super().connect()
+        self.sock.settimeout(reading)
+
+
+class _Http(_Connecting, http.client.HTTPConnection):
+    pass
+
+
+class _Https(_Connecting, http.client.HTTPSConnection):
+    pass
+
+
+class _HttpHandler(urllib.request.HTTPHandler):
+    def http_open(self, request):
+        return self.do_open(_Http, request)
+
+
+class _HttpsHandler(urllib.request.HTTPSHandler):
+    def https_open(self, request):
+        return self.do_open(_Https, request)
+
+
 def http_transport(url: str, params: dict, timeout: float) -> tuple[int, str]:
     """GET with the standard library; an HTTP error status is an answer, not a failure."""
+    opener = urllib.request.build_opener(_HttpHandler, _HttpsHandler)
     full = f"{url}?{urllib.parse.urlencode(params)}"
     try:
-        with urllib.request.urlopen(full, timeout=timeout) as resp:
+        with opener.open(full, timeout=timeout) as resp:
             return resp.status, resp.read().decode("utf-8", errors="replace")
     except urllib.error.HTTPError as err:
         return err.code, err.read().decode("utf-8", errors="replace")
@@ -91,6 +121,7 @@ def live_collect(
     url: str,
     api_key: str,
     response_log: str,
+    outcomes: str,
     topic: KafkaTopic,
     checkpoint: str,
     transport: Transport = http_transport,
@@ -100,6 +131,7 @@ def live_collect(
 ):
     """Poll every configured point each ``every`` and publish accepted readings to the topic.
 
+    Raw answers go to ``response_log``; accepted and rejected ones, apart, to ``outcomes``.
     ``publish`` receives each batch's messages (``point, value, fetched_at``);
     by default they go to Kafka keyed by point.
     """
@@ -110,7 +142,7 @@ def live_collect(
         path = f"{response_log.rstrip('/')}/batch={batch_id}"
         answers.write.mode("overwrite").parquet(path)
         logged = spark.read.schema(RESPONSE_SCHEMA).parquet(path)
-        publish(response_plans.collect_flow_readings(logged), topic)
+        response_plans.collect(spark, logged, f"{outcomes.rstrip('/')}/batch={batch_id}", topic, publish)
 
     ticks = spark.readStream.format("rate").option("rowsPerSecond", 1).load().select(F.lit(1).alias("t"))
     return (

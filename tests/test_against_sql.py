@@ -29,6 +29,7 @@ CASES = {
     "feature_readings": readings.FEATURE_READINGS_SQL,
     "window_features_batch": windows.WINDOW_FEATURES_BATCH_SQL,
     "window_features": streams.WINDOW_FEATURES_SQL,
+    "backfill_windows": windows.BACKFILL_WINDOWS_SQL,
     "dedup_redeliveries_bounded": streams.DEDUP_REDELIVERIES_BOUNDED_SQL,
     "latest_point_status": summaries.LATEST_POINT_STATUS_SQL,
     "congestion_alert_stream": episodes.CONGESTION_ALERT_SQL,

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import io
+
 from roadpulse.plans import responses
 from roadpulse.sources import flow_api
 
@@ -36,3 +38,26 @@ def test_fetch_one_request_per_point(spark):
     rejected = {r["point"]: r["reason"] for r in responses.rejected_responses(answers).collect()}
     assert rejected == {"down": "transport", "denied": "status"}
 
+
+
+def test_connecting_has_its_own_timeout(monkeypatch):
+    seen = []
+
+    class Answer:  # a made-up socket that answers without a network
+        def setsockopt(self, *_): ...
+        def sendall(self, _): ...
+        def close(self): ...
+        def settimeout(self, seconds):
+            seen.append(seconds)
+
+        def makefile(self, *_):
+            return io.BytesIO(b"HTTP/1.1 503 Busy\r\nContent-Length: 2\r\n\r\nno")
+
+    def connect(address, timeout, source):
+        seen.append(timeout)
+        return Answer()
+
+    monkeypatch.setattr("socket.create_connection", connect)
+    monkeypatch.setenv("no_proxy", "*")
+    assert flow_api.http_transport("http://flow.example.invalid/", {"point": "a"}, 30.0) == (503, "no")
+    assert seen == [10.0, 30.0]

@@ -89,3 +89,20 @@ def test_any_number_of_road_classes(spark, sf001, scratch):
     loaded = delay.load(f"{scratch}/classes")
     assert len(loaded.stages[0].labels) == 45
     assert delay.predict(loaded, rows).where("prediction is not null").count() == rows.count()
+
+
+def test_live_scores_follow_the_model_table(spark, sf001, scratch):
+    rows = jobs.build_model_table(spark, sf001)
+    assert jobs.build_model_table(spark, sf001).inputFiles() == rows.inputFiles()  # written once
+    model = delay.train(table.complete_rows(rows), max_iter=2)
+    half = F.col("hour") < 12
+    rows.filter(half).write.parquet(f"{scratch}/table")
+    query = jobs.run_delay_scores(spark, f"{scratch}/table", model, f"{scratch}/live", available_now=False)
+    query.processAllAvailable()
+    first = spark.read.parquet(f"{scratch}/live/table").count()
+    rows.filter(~half).write.mode("append").parquet(f"{scratch}/table")
+    query.processAllAvailable()
+    query.stop()
+    assert first == table.complete_rows(rows.filter(half)).count()
+    want = delay.predict(model, table.complete_rows(rows)).select("point", "event_time", "prediction")
+    assert normalize(spark.read.parquet(f"{scratch}/live/table").toPandas()) == normalize(want.toPandas())
