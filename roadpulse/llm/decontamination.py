@@ -24,7 +24,7 @@ PASSAGE, STEP = 16, 8
 RANK = 256
 #: Items searched for at once; more are taken in blocks of this size.
 BLOCK_ITEMS = 20_000
-#: Least cosine of a candidate, in latent space and by its share of known terms.
+#: Least cosine of a candidate, in latent space.
 COSINE = 0.5
 #: Shares of an item's words found in order: enough alone, or with the answer.
 COPIED, REWORDED = 0.85, 0.6
@@ -35,9 +35,7 @@ class Index(NamedTuple):
     """What a task needs to find the items of a block."""
 
     term: np.ndarray  # row of a hashed word in the weights, or -1
-    idf: np.ndarray
-    unknown: float  # idf of words outside all items
-    basis: np.ndarray  # terms x rank
+    places: np.ndarray  # weighted terms in latent space; the last, for all other words, is 0
     passages: np.ndarray  # latent vectors of the items' passages, of length 1
     item: np.ndarray  # item of each passage
     ids: list
@@ -66,6 +64,16 @@ def _matrix(hashes: np.ndarray, start: np.ndarray, end: np.ndarray, term: np.nda
     return out
 
 
+def _latent(column: np.ndarray, start: np.ndarray, end: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """Latent vectors, of length 1, of some passages; 0 for those without a known term."""
+    at = start[:, None] + np.arange(PASSAGE)
+    columns = np.where(at < end[:, None], column[np.minimum(at, len(column) - 1)], -1).T
+    out = places[columns[0]]
+    for other in columns[1:]:
+        out += places[other]
+    return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-9)
+
+
 def _frequencies(docs: DataFrame, term: np.ndarray, terms: int, text: str) -> tuple[np.ndarray, int]:
     """In how many documents each term occurs, and the number of documents."""
     shared = docs.sparkSession.sparkContext.broadcast(term)
@@ -144,12 +152,10 @@ def build_index(docs: DataFrame, items: DataFrame, text: str = "text") -> Index
     idf = np.log((n + 1) / (seen + 0.5)).astype(np.float32)
     owner, a, b = _passages(np.concatenate(([0], np.cumsum([len(t) for t in texts]))))
     basis = _basis(items, term, idf, len(owner))
-    flat = np.concatenate(texts)
-    latent = np.concatenate(
-        [_matrix(flat, a[i : i + 512], b[i : i + 512], term, idf) @ basis for i in range(0, len(a), 512)]
-    )
-    latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-    return Index(term, idf, float(np.log(n + 1)), basis, latent, owner, [r.item_id for r in rows], texts, answers)
+    column = term[(np.concatenate(texts) % np.uint64(_BUCKETS)).astype(np.int64)]
+    places = np.append(basis * idf[:, None], np.zeros((1, basis.shape[1]), np.float32), 0)
+    latent = _latent(column, a, b, places)
+    return Index(term, places, latent, owner, [r.item_id for r in rows], texts, answers)
 
 
 def common_words(item: np.ndarray, passage: np.ndarray) -> int:
@@ -165,33 +171,56 @@ def common_words(item: np.ndarray, passage: np.ndarray) -> int:
     return len(item) - row.bit_count()
 
 
+def _close(column: np.ndarray, start: np.ndarray, end: np.ndarray, index: Index) -> tuple[np.ndarray, np.ndarray]:
+    """Passages and items that are close in latent space, by item."""
+    step = min(1024, max(1, (8 << 20) // len(index.passages)))
+    found = [np.empty(0, np.int64)]
+    for at in range(0, len(start), step):
+        latent = _latent(column, start[at : at + step], end[at : at + step], index.places)
+        passage, near = np.divmod(np.flatnonzero(latent @ index.passages.T >= COSINE), len(index.passages))
+        found.append(np.unique(index.item[near] * len(start) + passage + at))
+    item, passage = np.divmod(np.sort(np.concatenate(found)), max(1, len(start)))
+    return passage, item
+
+
 def _search(piece: Piece, index: Index) -> list[dict[int, float]]:
     """For each text, the items found in it and the share of their words."""
     found = words(piece, WORD_BYTES)
     column = index.term[(found.hashes % np.uint64(_BUCKETS)).astype(np.int64)]
-    known = np.append(index.idf, 0)[column] ** 2
     owner, a, b = _passages(found.first)
-    held = np.concatenate(([0], np.cumsum(known, dtype=np.float64)))
-    other = np.concatenate(([0], np.cumsum(column < 0)))
-    inside = held[b] - held[a]
-    # A cosine can't exceed the share of the passage's length that lies in known terms.
-    close = np.flatnonzero(inside >= COSINE**2 * (inside + (other[b] - other[a]) * index.unknown**2))
-    close = close[inside[close] > 0]
     out: list[dict[int, float]] = [{} for _ in range(len(piece.rows))]
-    for at in range(0, len(close), 256):
-        part = close[at : at + 256]
-        latent = _matrix(found.hashes, a[part], b[part], index.term, index.idf) @ index.basis
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
-        pairs = np.argwhere(latent @ index.passages.T >= COSINE)
-        for k, item in np.unique(np.column_stack((pairs[:, 0], index.item[pairs[:, 1]])), axis=0):
-            i, target = owner[part[k]], index.words[item]
-            if out[i].get(item, 0) == 1:
-                continue
-            near = slice(max(found.first[i], a[part[k]] - len(target)), min(found.first[i + 1], b[part[k]] + len(target)))
-            share = common_words(target, found.hashes[near]) / len(target)
-            answered = np.isin(index.answers[item], found.hashes[near]).mean() if len(index.answers[item]) else 0
-            if share >= COPIED or (share >= REWORDED and answered >= COPIED):
-                out[i][item] = max(share, out[i].get(item, 0))
+    passages, items = _close(column, a, b, index)
+    inside, around = np.zeros((2, len(index.places)), bool)
+    margin = PASSAGE + max(map(len, index.words))
+    padded = np.pad(column, margin, constant_values=-1)
+    bounds = np.flatnonzero(np.diff(items, prepend=-1, append=-1))
+    for first, last in zip(bounds[:-1], bounds[1:]):
+        item = items[first]
+        target, answer = index.words[item], index.answers[item]
+        terms = index.term[(target % np.uint64(_BUCKETS)).astype(np.int64)]
+        # No more words can be in order than the passage and its surroundings share with the item.
+        inside[terms] = True
+        width = PASSAGE + 2 * len(target)
+        stretches = np.lib.stride_tricks.sliding_window_view(padded, width)
+        step = max(1, (4 << 20) // width)
+        for at in range(first, last, step):
+            part = passages[at : min(at + step, last)]
+            stretch = stretches[a[part] + margin - len(target)]
+            for n in np.flatnonzero(inside[stretch].sum(1) >= REWORDED * len(target)):
+                k, i = part[n], owner[part[n]]
+                around[stretch[n]] = True
+                shared = around[terms].sum()
+                around[stretch[n]] = False
+                if shared < REWORDED * len(target) or out[i].get(item, 0) == 1:
+                    continue
+                near = slice(max(found.first[i], a[k] - len(target)), min(found.first[i + 1], b[k] + len(target)))
+                share = common_words(target, found.hashes[near]) / len(target)
+                if share < REWORDED:
+                    continue
+                answered = np.isin(answer, found.hashes[near]).mean() if len(answer) else 0
+                if share >= COPIED or answered >= COPIED:
+                    out[i][item] = max(share, out[i].get(item, 0))
+        inside[terms] = False
     return out
 
 

@@ -54,6 +54,21 @@ def test_leaks_copied_and_reworded(spark, odd_docs, no_docs):
     assert decontamination.find_leaks(docs, bench.limit(0)).where("size(leaks) > 0").count() == 0
 
 
+def test_reworded_items_are_found_in_a_large_corpus(spark, monkeypatch):
+    # Made-up items; every third word is replaced by one that no item has, except in the last sentence.
+    items = [(i, prose(3000 + i, 40) + ". " + prose(4000 + i, 3) + ".") for i in range(30)]
+    rows = [(100 + i, prose(5000 + i, 1000)) for i in range(40)]
+    for i, item in items:
+        reworded = " ".join(f"neu{i}x{k}" if k % 3 == 2 and k < 40 else w for k, w in enumerate(item.split()))
+        rows.append((i, f"{prose(6000 + i, 50 + i)} {reworded} {prose(7000 + i, 60)}"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    # Words are as frequent as if each document stood for a million.
+    count = decontamination._frequencies
+    monkeypatch.setattr(decontamination, "_frequencies", lambda *args: tuple(10**6 * n for n in count(*args)))
+    found = decontamination.find_leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {r.doc_id: [x.item_id for x in r.leaks] for r in found if r.leaks} == {i: [i] for i, _ in items}
+
+
 def test_longest_common_subsequence():
     import numpy as np
 
