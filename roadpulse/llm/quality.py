@@ -15,7 +15,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm.sampling import sample_ids
 from roadpulse.llm.text import NOT_SPACE, Piece, hash_spans, pieces, shingles, with_columns, words
 
 BUCKETS = 1 << 16
@@ -88,22 +87,15 @@ def _measures(piece: Piece) -> list[np.ndarray]:
     return [n_words, chars, _sums(_SYMBOL[data], offsets), dup_lines, _sums(covered, found.first)]
 
 
-def train(
-    docs: DataFrame,
-    trusted: DataFrame,
-    doc_id: str = "doc_id",
-    text: str = "text",
-    sample: int = 20_000,
-) -> np.ndarray:
+def train(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str = "text") -> np.ndarray:
     """Log-likelihood ratio of each bucket: trusted documents over the whole corpus.
 
-    Raw counts come from every document. The trusted side takes at most ``sample``
-    of the ids in ``trusted``, chosen by a hash of the id, so that their table can
-    be broadcast. Tasks add up their own counts before the shuffle, and only the
+    Raw counts come from every document, the others from all whose id is in
+    ``trusted``. Tasks add up their own counts before the shuffle, and only the
     fixed number of buckets reaches the driver. Without trusted text all are 0.
     """
-    ids = sample_ids(trusted.select(doc_id, F.lit(True).alias("trusted")), doc_id, "trusted", sample)
-    rows = docs.select(doc_id, F.col(text).alias("text")).join(F.broadcast(ids), doc_id, "left")
+    ids = trusted.select(doc_id).distinct().withColumn("trusted", F.lit(True))
+    rows = docs.select(doc_id, F.col(text).alias("text")).join(ids, doc_id, "left")
 
     def count(batches):
         totals = np.zeros((2, BUCKETS), np.int64)

@@ -1,5 +1,7 @@
 """Learned operators: held-out accuracy on the given tables, and odd rows."""
 
+import math
+
 from pyspark.sql import functions as F
 
 from roadpulse.llm import language, quality, toxicity
@@ -51,6 +53,15 @@ def test_odd_rows(spark, odd_docs, no_docs):
         assert len(judged) == n and not any(r.kept for r in judged if not (r.text or "").strip())
 
 
+def test_quality_counts_every_trusted_document_once(spark):
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"))
+    trusted = docs.where("doc_id < 25000").select("doc_id")
+    ratios = quality.train(docs, trusted.union(trusted.limit(100)))
+    # A bucket without any n-gram has the least ratio, which tells how many trusted ones there are: three a text.
+    weight = 4 * quality.BUCKETS
+    assert round(weight / math.exp(ratios.min()) - weight) == 3 * 25_000
+
+
 def test_quality_measures(spark):
     eight = "a b c d e f g h"
     text = f"{eight}\nline#\nline#\n\n{eight} é"
