@@ -37,12 +37,15 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep the document of smallest id in each group of near copies.
 
-    Near copies share 80 % of their five-word runs. Documents without words have no
-    copies and stay, and so do rows without an id.
+    Near copies share 80 % of their five-word runs. Of rows that agree in id and text,
+    one is kept. Documents without words have no copies and stay, and so do rows
+    without an id.
     """
     linked = signature_tree.link_documents(docs)
     copies = linked.where("component_id <> doc_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    comparable = F.col("doc_id").isNotNull() & F.coalesce(F.col("text").rlike(r"[^ \t-\r]"), F.lit(False))
+    kept = docs.where(comparable).join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns]).union(docs.where(~comparable))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
