@@ -163,8 +163,9 @@ def shared_encoder(spark: SparkSession, ranks_path: str | None = None) -> Callab
 def encode(docs: DataFrame, ranks_path: str | None = None, text: str = "text") -> DataFrame:
     """``docs`` with ``token_ids``, the packed ids of each whole text.
 
-    A null or empty text has no ids (an empty value). Other columns stay as they
-    are; a column that is already called ``token_ids`` is replaced.
+    A null or empty text has no ids (an empty value). Bytes that aren't UTF-8 are encoded
+    as U+FFFD. Other columns stay as they are; a column that is already called
+    ``token_ids`` is replaced.
     """
     encoder_of_worker = shared_encoder(docs.sparkSession, ranks_path)
 
@@ -172,8 +173,9 @@ def encode(docs: DataFrame, ranks_path: str | None = None, text: str = "text") -
         encoder = encoder_of_worker()
 
         def run(piece: Piece) -> list[pa.Array]:
-            texts = piece.rows.column(piece.rows.schema.get_field_index(text))
-            return [pa.array([encoder.encode(t.as_py() or "") for t in texts], pa.binary())]
+            bounds = zip(piece.offsets, piece.offsets[1:], strict=False)
+            texts = (piece.data[start:end].tobytes().decode("utf-8", "replace") for start, end in bounds)
+            return [pa.array(map(encoder.encode, texts), pa.binary())]
 
         return run
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 
 import ahocorasick
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +62,7 @@ FREEDOM = {
     "agpl": 0.2,
     "reserved": 0.0,
 }
+_IDENTIFIER = re.compile(r"[()]|[A-Za-z0-9.+:-]+").fullmatch
 _STRENGTH = {"or": 1, "and": 2, "with": 3}
 
 
@@ -95,6 +97,8 @@ def evaluate(expression: str) -> tuple[set[str], float] | None:
     operand = True  # whether a licence or an opening bracket comes next
     for token in re.findall(r"[()]|[^\s()]+", expression):
         word = token.lower()
+        if not _IDENTIFIER(token):
+            return None
         if operand != (token == "(" or word not in (*_STRENGTH, ")")):
             return None
         if token == "(":
@@ -148,20 +152,26 @@ def scan(docs: DataFrame, text: str = "text") -> DataFrame:
         def one(raw: bytes) -> tuple:
             words = raw.translate(_PLAIN).split()
             plain = b" %b " % b" ".join(words)
-            places, base, found, free = [], set(), set(), []
+            starts, base, found, free, tagged = [], set(), set(), [], False
             for end, phrase in automaton.iter(plain.decode("latin-1")):
                 if phrase == TAG:
-                    for expression in _EXPRESSION.findall(raw.decode("utf-8", "replace")):
-                        if value := evaluate(expression.strip(" */#->")):
-                            found |= value[0]
-                            free.append(value[1])
+                    tagged = True
                     continue
                 name = BASE_PHRASES.get(phrase) or NOTICE_PHRASES[phrase]
                 if phrase in BASE_PHRASES:
-                    places.append(plain.count(b" ", 0, end - len(phrase) - 1))
+                    starts.append(end - len(phrase) - 1)
                     base.add(name)
                 found.add(name)
                 free.append(freedom(name))
+            if tagged:
+                for expression in set(_EXPRESSION.findall(raw.decode("utf-8", "replace"))):
+                    if value := evaluate(expression.strip(" */#->,;.")):
+                        found |= value[0]
+                        free.append(value[1])
+            places = []
+            if starts:  # a word's number is that of the spaces before it
+                spaces = np.flatnonzero(np.frombuffer(plain, np.uint8) == 0x20)
+                places = np.searchsorted(spaces, starts).tolist()
             return (
                 len(words),
                 len(places),

@@ -22,9 +22,11 @@ from pyspark.sql import functions as F
 from roadpulse.llm.text import NOT_SPACE, Piece, spans, with_columns
 
 KINDS = ("email", "ip", "card", "phone")
+#: Each run of characters is tried once, from its start, so that long runs take linear
+#: time. The e-mail pattern also takes runs that no address follows, without its group.
 _PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++)?"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -229,6 +231,8 @@ def _find(piece: Piece, model: Model) -> list[list[tuple[str, int, int, bool]]]:
         for kind in KINDS:
             if needed[kind][i]:
                 found = _PATTERNS[kind].finditer(text)
+                if kind == "email":
+                    found = (m for m in found if m[1])
                 out[i] += [(kind, m.start(), m.end(), True) for m in found if _valid(kind, m[0], True)]
 
     # Words with a digit or @, in runs of neighbours of the same text.
@@ -240,6 +244,7 @@ def _find(piece: Piece, model: Model) -> list[list[tuple[str, int, int, bool]]]:
     places = np.split(marked, cut) if len(marked) else []
     runs = [[data[starts[w] : ends[w]].tobytes().decode("utf-8", "replace") for w in run] for run in places]
     firsts = owner[np.concatenate(([0], cut))] if len(marked) else []
+    taken: dict[int, bytearray] = {}  # characters that the patterns found, by text
     for i, run, place, labels in zip(firsts, runs, places, decode(model, runs), strict=True):
         k = 0
         while k < len(run):
@@ -254,8 +259,11 @@ def _find(piece: Piece, model: Model) -> list[list[tuple[str, int, int, bool]]]:
             zero = chars[offsets[i]]
             start, end = int(chars[starts[place[first]]] - zero) + left, int(chars[starts[place[k - 1]]] - zero) + right
             words = run[first:k]
-            clear = all(end <= s or e <= start for _, s, e, _ in out[i])
-            if start < end and clear and _valid(name[2:], " ".join(words), False):
+            if i not in taken:
+                taken[i] = bytearray(int(chars[offsets[i + 1]] - zero))
+                for _, a, b, _ in out[i]:
+                    taken[i][a:b] = b"\1" * (b - a)
+            if start < end and 1 not in taken[i][start:end] and _valid(name[2:], " ".join(words), False):
                 out[i].append((name[2:], start, end, False))
     for found in out:
         found.sort(key=lambda s: (KINDS.index(s[0]), s[1]))
@@ -291,29 +299,33 @@ def mask(docs: DataFrame, model: Model | None = None, text: str = "text") -> Dat
     """``docs`` with each span of personal data in ``text`` replaced by its kind, as ``[email]``.
 
     Spans that overlap become one, under the name of the first. Texts without any
-    span stay as they are, nulls included, and so do all other columns.
+    span stay as they are, nulls included, and so do all other columns. In a text with a
+    span, bytes that aren't UTF-8 become U+FFFD.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model or train())
+    masked_text = max(docs.columns, key=len) + "_masked"  # longer than any name there is
 
     def make():
         model = shared.value
 
         def run(piece: Piece) -> list[pa.Array]:
-            out = piece.rows.column(piece.rows.schema.get_field_index(text)).to_pylist()
+            out = piece.rows.column(piece.rows.schema.get_field_index(text)).cast(pa.binary()).to_pylist()
             for i, found in enumerate(_find(piece, model)):
-                parts, at = [], 0
+                if not found:
+                    continue
+                whole, parts, at = out[i].decode("utf-8", "replace"), [], 0
                 for kind, start, end, _ in sorted(found, key=lambda s: s[1:3]):
                     if start >= at:
-                        parts += (out[i][at:start], f"[{kind}]")
+                        parts += (whole[at:start], f"[{kind}]")
                     at = max(at, end)
-                if found:
-                    out[i] = "".join(parts) + out[i][at:]
-            return [pa.array(out, pa.string())]
+                out[i] = ("".join(parts) + whole[at:]).encode()
+            return [pa.array(out, pa.binary())]
 
         return run
 
-    masked = with_columns(docs, make, "_masked string", text)
-    return masked.select(*[F.col("_masked").alias(c) if c == text else F.col(f"`{c}`") for c in docs.columns])
+    masked = with_columns(docs, make, f"`{masked_text}` binary", text)
+    new = F.col(f"`{masked_text}`").cast("string").alias(text)
+    return masked.select(*[new if c == text else F.col(f"`{c}`") for c in docs.columns])
 
 
 def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:

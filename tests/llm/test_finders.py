@@ -1,8 +1,10 @@
 """Operators that find things in texts and URLs."""
 
+import random
 import re
+import time
 
-from roadpulse.llm import decontamination, licenses, personal_data, url_filter
+from roadpulse.llm import byte_bpe, decontamination, licenses, personal_data, url_filter
 from tests.llm.conftest import prose
 
 
@@ -40,6 +42,47 @@ def test_personal_data_by_pattern_and_by_shape(spark, odd_docs, no_docs):
     assert personal_data.mask(odd_docs).columns == odd_docs.columns and personal_data.find(no_docs).count() == 0
 
 
+def test_patterns_equal_their_plain_forms(spark):
+    plain = {
+        "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
+        "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+        "card": r"[0-9]([\x20-]?[0-9])+",
+        "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
+    }
+
+    def fits(kind, span):
+        digits = [int(c) for c in span if c in "0123456789"]
+        if kind == "ip":
+            return all(int(part) <= 255 for part in span.split("."))
+        if kind == "phone":
+            return 9 <= len(digits) <= 15
+        doubled = (d if i % 2 == 0 else sum(divmod(2 * d, 10)) for i, d in enumerate(reversed(digits)))
+        return kind == "email" or 13 <= len(digits) <= 19 and sum(doubled) % 10 == 0
+
+    pick, texts = random.Random(4), []
+    for letters in ("ab.@-_", "12.", "0123456789 -", "+123456789 ()", "a1é@.+ 4"):
+        texts += ["".join(pick.choices(letters, k=pick.randint(1, 60))) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for row in personal_data.find(docs).collect():
+        expected = [(k, m.start(), m.end()) for k, p in plain.items() for m in re.finditer(p, row.text) if fits(k, m[0])]
+        assert [(s.kind, s.start, s.end) for s in row.personal_data if s.by_pattern] == expected, row.text
+
+
+def test_no_single_text_holds_up_a_job(spark):
+    # Made-up texts: long runs without a space, many tags, and bytes that aren't UTF-8.
+    tags = "".join(f"// SPDX-License-Identifier: MIT, {i % 7}\n# SPDX-License-Identifier: ISC,\n" for i in range(10_000))
+    texts = ["7" * 100_000, "a" * 100_000 + " x@", "1." * 100_000, "x@" * 100_000, "5 " * 50_000, tags + "cc by nc " * 20_000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    docs = docs.unionByName(spark.sql("SELECT 6L AS doc_id, CAST(X'61FF62406578616D706C652E636F6D20' AS STRING) AS text"))
+    start = time.monotonic()
+    found = {r.doc_id: r for r in licenses.scan(docs).collect()}
+    assert (found[5].n_base, found[5].labels) == (20_000, "cc-by-nc,isc")
+    masked = {r.doc_id: r.text for r in personal_data.mask(docs).collect()}
+    assert masked[0] == texts[0] and masked[6].endswith("[email] ")
+    assert byte_bpe.encode(docs).where("token_ids is null").count() == 0
+    assert time.monotonic() - start < 60
+
+
 def test_leaks_copied_and_reworded(spark, odd_docs, no_docs):
     items = [(i, prose(1000 + i, 40) + ". " + prose(2000 + i, 3) + ".") for i in range(30)]
     bench = spark.createDataFrame([*items, (98, None), (99, "")], "item_id long, text string")
