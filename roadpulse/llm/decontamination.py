@@ -24,6 +24,7 @@ PASSAGE, STEP = 16, 8
 RANK = 256
 #: Items searched for at once; more are taken in blocks of this size.
 BLOCK_ITEMS = 20_000
+BLOCK_BYTES = 16 << 20
 #: Least cosine of a candidate, in latent space.
 COSINE = 0.5
 #: Shares of an item's words found in order: enough alone, or with the answer.
@@ -243,10 +244,12 @@ def find_leaks(
         (F.col(answer).cast("string") if answer else F.lit(None).cast("string")).alias("answer"),
     ).withColumn("answer", F.coalesce("answer", last))
     items = items.where("text is not null and item_id is not null")
-    blocks = -(-items.count() // BLOCK_ITEMS)
+    n_items, n_bytes = items.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
+    blocks = max(-(-n_items // BLOCK_ITEMS), -(-n_bytes // BLOCK_BYTES))
     kind = pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64())]))
     ddl = "array<struct<item_id: long, share: double>>"
     out = docs.drop("leaks").withColumn("leaks", F.array().cast(ddl))
+    found = max(out.columns, key=len) + "_found"  # longer than any name there is
     for block in range(blocks):
         index = build_index(docs, items.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block), text)
         if index is None:
@@ -262,8 +265,8 @@ def find_leaks(
                 )
             ]
 
-        out = with_columns(out, make, f"_found {ddl}", text)
-        out = out.withColumn("leaks", F.concat("leaks", "_found")).drop("_found")
+        out = with_columns(out, make, f"`{found}` {ddl}", text)
+        out = out.withColumn("leaks", F.concat("leaks", F.col(f"`{found}`"))).drop(found)
     return out
 
 
