@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.llm.sampling import possibly_listed
 from roadpulse.llm.text import NOT_SPACE, Piece, hash_spans, pieces, shingles, with_columns, words
 
 BUCKETS = 1 << 16
@@ -92,34 +93,29 @@ def train(docs: DataFrame, trusted: DataFrame, doc_id: str = "doc_id", text: str
 
     Raw counts come from every document, the others from all whose id is in
     ``trusted``. Tasks add up their own counts before the shuffle, and only the
-    fixed number of buckets reaches the driver. Without trusted text all are 0.
+    fixed number of buckets reaches the driver. Of the texts themselves, only those that
+    may be trusted by a filter of ids are shuffled. Without trusted text all ratios are 0.
     """
-    ids = trusted.select(doc_id).distinct().withColumn("trusted", F.lit(True))
-    rows = docs.select(doc_id, F.col(text).alias("text")).join(ids, doc_id, "left")
 
     def count(batches):
-        totals = np.zeros((2, BUCKETS), np.int64)
+        totals = np.zeros(BUCKETS, np.int64)
         for piece in pieces(batches):
             found = words(piece)
-            owner, bucket = _ngrams(found.hashes, found.first)
-            chosen = piece.rows.column(1).fill_null(False).to_numpy(zero_copy_only=False)
-            totals[0] += np.bincount(bucket, minlength=BUCKETS)
-            totals[1] += np.bincount(bucket[chosen[owner]], minlength=BUCKETS)
-        held = np.flatnonzero(totals[0])
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(held), pa.array(totals[0, held]), pa.array(totals[1, held])], names=["bucket", "raw", "target"]
-        )
-
-    counts = (
-        rows.select("text", "trusted")
-        .mapInArrow(count, "bucket long, raw long, target long")
-        .groupBy("bucket")
-        .agg(F.sum("raw").alias("raw"), F.sum("target").alias("target"))
-        .toArrow()
-    )
-    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
-    raw[counts["bucket"].to_numpy()] = counts["raw"].to_numpy()
-    target[counts["bucket"].to_numpy()] = counts["target"].to_numpy()
+            totals += np.bincount(_ngrams(found.hashes, found.first)[1], minlength=BUCKETS)
+        held = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(held), pa.array(totals[held])], names=["bucket", "n"])
+
+    def counts(texts: DataFrame) -> np.ndarray:
+        rows = texts.select("text").mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+        table, out = rows.toArrow(), np.zeros(BUCKETS)
+        out[table["bucket"].to_numpy()] = table["n"].to_numpy()
+        return out
+
+    rows = docs.select(doc_id, F.col(text).alias("text"))
+    ids = trusted.select(doc_id).where(F.col(doc_id).isNotNull()).distinct()
+    # The same join at every size: the texts that may be trusted meet the ids that are.
+    chosen = possibly_listed(rows, ids, doc_id).join(ids.hint("shuffle_hash"), doc_id)
+    raw, target = counts(rows), counts(chosen)
     if not target.sum():
         return np.zeros(BUCKETS)
     # The raw model, at four counts per bucket, smooths the trusted one.
@@ -163,4 +159,5 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge every document; documents labelled as good quality are the trusted collection."""
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     trusted = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1")
-    return judge(docs, train(docs, trusted)).drop("text")
+    judged = judge(docs, train(docs, trusted)).drop("text")
+    return judged.select(*[c for c in judged.columns if c != "likelihood_ratio"], "likelihood_ratio")

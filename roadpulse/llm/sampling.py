@@ -1,4 +1,4 @@
-"""Bounded samples of ids, for fitting models that are small by design."""
+"""Bounded samples of ids, for fitting models that are small by design, and filters by id."""
 
 from __future__ import annotations
 
@@ -23,3 +23,23 @@ def sample_ids(rows: DataFrame, doc_id: str, group: str, size: int) -> DataFrame
     near = rows.where(place <= shares[F.col(group)]).distinct()
     rank = F.row_number().over(Window.partitionBy(group).orderBy(F.xxhash64(doc_id), doc_id))
     return near.withColumn("rank", rank).where(F.col("rank") <= size).drop("rank")
+
+
+#: Bits of one bitmap of an id filter, which Spark's bitmap aggregate fixes, and their number.
+_BITS, _MAPS = 1 << 15, 1 << 10
+
+
+def possibly_listed(rows: DataFrame, ids: DataFrame, doc_id: str) -> DataFrame:
+    """All ``rows`` whose id is in ``ids``, and few others, without shuffling them.
+
+    The filter has 4 MB whatever the number of ids. Of rows that aren't listed, about one
+    in 34 passes for each million ids; join what is left with ``ids`` to be exact.
+    """
+    place = F.pmod(F.xxhash64(doc_id), F.lit(_BITS * _MAPS))
+    ids = ids.select((place / _BITS).cast("int").alias("_map"), (place % _BITS).alias("_bit"))
+    maps = ids.groupBy("_map").agg(F.bitmap_construct_agg("_bit").alias("_bits"))
+    near = rows.join(F.broadcast(maps), (place / _BITS).cast("int") == F.col("_map"))
+    byte = F.substring("_bits", (place % _BITS / 8).cast("int") + 1, F.lit(1))
+    bit = F.expr("shiftleft(1, cast(_place % 8 as int))")
+    near = near.withColumn("_place", place)
+    return near.where(F.conv(F.hex(byte), 16, 10).cast("int").bitwiseAND(bit) != 0).select(rows["*"])
