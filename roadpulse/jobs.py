@@ -23,6 +23,7 @@ from roadpulse.operators import cleaning
 from roadpulse.plans import (
     anomalies,
     episodes,
+    network,
     points,
     readings,
     responses,
@@ -34,6 +35,7 @@ from roadpulse.plans import (
 from roadpulse.schemas import MODEL_TABLE_SCHEMA, WINDOW_FEATURE_COLUMNS, WINDOW_FEATURE_SCHEMA
 from roadpulse.sources.tables import (
     FLOW_MESSAGES,
+    read_links,
     read_messages,
     read_points,
     read_responses,
@@ -230,6 +232,21 @@ def reading_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     return episodes.reading_gaps(_feature_readings(spark, tables_dir))
 
 
+def fastest_routes(spark: SparkSession, tables_dir: str, start: int | None = None) -> DataFrame:
+    """Least travel time from one junction to all others, on free roads and in peak hours."""
+    return network.fastest_routes(read_links(spark, tables_dir), _feature_readings(spark, tables_dir), start)
+
+
+def congestion_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jams that span adjoining points, in every 10-minute window."""
+    return network.congestion_areas(read_links(spark, tables_dir), _feature_readings(spark, tables_dir))
+
+
+def congestion_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often congestion at a point is followed by congestion just upstream."""
+    return network.congestion_spread(read_links(spark, tables_dir), congestion_episodes(spark, tables_dir))
+
+
 def collect_flow_readings(
     spark: SparkSession,
     tables_dir: str,

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 FLOW_MESSAGES = "flow_messages"
 FLOW_RESPONSES = "flow_responses"
 MONITORED_POINTS = "monitored_points"
+ROAD_LINKS = "road_links"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -59,6 +60,11 @@ def read_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, MONITORED_POINTS)
 
 
+def read_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The road network: one row per direction of travel between two junctions."""
+    return read_table(spark, tables_dir, ROAD_LINKS)
+
+
 def stream_table(spark: SparkSession, path: str, schema) -> DataFrame:
     """Read new Parquet files of a table as they arrive; a file stream needs its schema declared."""
     return spark.readStream.schema(schema).parquet(path)

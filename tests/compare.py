@@ -7,7 +7,7 @@ import math
 import duckdb
 import pandas as pd
 
-TABLES = ("flow_messages", "flow_responses", "monitored_points")
+TABLES = ("flow_messages", "flow_responses", "monitored_points", "road_links")
 
 
 def duckdb_result(tables_dir: str, sql: str) -> pd.DataFrame:

@@ -13,6 +13,7 @@ from roadpulse.models.table import BUILD_MODEL_TABLE_SQL
 from roadpulse.plans import (
     anomalies,
     episodes,
+    network,
     points,
     readings,
     responses,
@@ -65,6 +66,8 @@ CASES = {
     "condition_transitions": episodes.CONDITION_TRANSITIONS_SQL,
     "closure_episodes": episodes.CLOSURE_EPISODES_SQL,
     "congestion_episodes": episodes.CONGESTION_EPISODES_SQL,
+    "congestion_areas": network.CONGESTION_AREAS_SQL,
+    "congestion_spread": network.CONGESTION_SPREAD_SQL,
     "reading_gaps": episodes.READING_GAPS_SQL,
     "collect_flow_readings": responses.COLLECT_FLOW_READINGS_SQL,
     "rejected_responses": responses.REJECTED_RESPONSES_SQL,
