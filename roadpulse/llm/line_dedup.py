@@ -226,7 +226,7 @@ def drop_repeated_lines(
 
         return run
 
-    done = with_columns(packed, make, "kept binary, n_lines long, n_dropped long")
+    done = with_columns(packed, make, "kept binary, n_lines long, n_dropped long", others=("id", "found"))
     columns = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
     whole = [F.col("kept").cast("string").alias(c) if c == text else F.col(f"row.`{c}`") for c in columns]
     return done.select(*whole, "n_lines", "n_dropped")

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from roadpulse.llm.components import components
+from roadpulse.operators.graph import components
 from roadpulse.llm.text import mix, pieces, shingles, words
 from roadpulse.workspace import materialize
 

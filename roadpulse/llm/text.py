@@ -14,10 +14,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 #: Texts of one piece; a longer text makes a piece of its own.
-PIECE_BYTES = 4 << 20
+PIECE_BYTES = 1 << 20
 _SEGMENT = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
@@ -158,20 +160,28 @@ def with_columns(
     make: Callable[[], Callable[[Piece], list[pa.Array]]],
     fields: str,
     text: str = "text",
+    others: tuple[str, ...] = (),
 ) -> DataFrame:
     """``docs`` with columns that are computed from the text, batch by batch.
 
     ``make`` runs once per task and returns the function that turns a piece
-    into the arrays of ``fields`` (a DDL string). Rows stay where they are, and
-    a column of ``docs`` that has the name of a new one is replaced.
+    into the arrays of ``fields`` (a DDL string). Its rows hold the text and the columns
+    named in ``others``; only these go to Python, and only the new columns come back.
+    A column of ``docs`` that has the name of a new one is replaced.
     """
-    added = StructType.fromDDL(fields)
-    docs = docs.drop(*added.names)
-    schema = StructType([*docs.schema.fields, *added.fields])
+    added, names = StructType.fromDDL(fields), [text, *others]
+    kind = pa.struct([(f.name, to_arrow_type(f.dataType)) for f in added])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def run(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         compute = make()
-        for piece in pieces(batches, text):
-            yield pa.RecordBatch.from_arrays([*piece.rows.columns, *compute(piece)], names=schema.names)
-
-    return docs.mapInArrow(run, schema)
+        for arrays in batches:
+            rows = pa.RecordBatch.from_arrays(list(arrays) if others else [arrays], names=names)
+            parts = [pa.StructArray.from_arrays(compute(p), fields=list(kind)) for p in pieces(iter([rows]), text)]
+            yield pa.concat_arrays(parts) if parts else pa.array([], kind)
+
+    # As if not deterministic: the optimizer then computes it once, wherever it is used.
+    compute = F.arrow_udf(run, added, F.ArrowUDFType.SCALAR_ITER).asNondeterministic()
+    kept = [F.col(f"`{c}`") for c in docs.columns if c not in added.names]
+    new = max([*docs.columns, *added.names], key=len) + "_new"  # longer than any name there is
+    done = docs.select("*", compute(*[F.col(f"`{c}`") for c in names]).alias(new))
+    return done.select(*kept, *[F.col(f"`{new}`.`{c}`").alias(c) for c in added.names])
