@@ -10,6 +10,7 @@ blocks live in ``roadpulse.plans``, ``roadpulse.streaming`` and
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 from collections.abc import Callable
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.models import delay, table
+from roadpulse.models import delay, forecast, table
 from roadpulse.operators import cleaning
 from roadpulse.plans import (
     anomalies,
@@ -32,9 +33,10 @@ from roadpulse.plans import (
     topic_health,
     windows,
 )
-from roadpulse.schemas import MODEL_TABLE_SCHEMA, WINDOW_FEATURE_COLUMNS, WINDOW_FEATURE_SCHEMA
+from roadpulse.schemas import MODEL_TABLE_SCHEMA, RESPONSE_SCHEMA, WINDOW_FEATURE_COLUMNS, WINDOW_FEATURE_SCHEMA
 from roadpulse.sources.tables import (
     FLOW_MESSAGES,
+    FLOW_RESPONSES,
     read_links,
     read_messages,
     read_points,
@@ -315,12 +317,18 @@ def _train_and_save(spark: SparkSession, tables_dir: str) -> tuple[PipelineModel
     return model, rows
 
 
+def stored_delay_model(spark: SparkSession, path: str, model_table: str) -> PipelineModel:
+    """The delay model saved at ``path``; when there is none, it is trained on the table and saved."""
+    if not exists(spark, path):
+        rows = spark.read.schema(MODEL_TABLE_SCHEMA).parquet(model_table)
+        delay.save(delay.train(spread_small_scan(spark, table.complete_rows(rows))), path)
+    return delay.load(path)  # an error here must not replace the model
+
+
 def _saved_model(spark: SparkSession, tables_dir: str) -> PipelineModel:
     """The saved model for ``tables_dir``; trained and saved first when there is none yet."""
-    path = model_path(spark, tables_dir)
-    if exists(spark, path):
-        return delay.load(path)  # an error here must not replace the model
-    return _train_and_save(spark, tables_dir)[0]
+    build_model_table(spark, tables_dir)
+    return stored_delay_model(spark, model_path(spark, tables_dir), model_table_path(spark, tables_dir))
 
 
 def train_delay_model(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -359,25 +367,37 @@ def current_delay_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delay.predict(model, latest).select("point", "event_time", "delay_seconds", "prediction")
 
 
+def hourly_delay_forecast(
+    spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None
+) -> DataFrame:
+    """Actual and forecast mean delay of each point and hour, from what is known before the hour."""
+    return forecast.hourly_delay_forecast(_feature_readings(spark, tables_dir), cutoff)
+
+
 # Streaming jobs. Each run gets its own folder under the shared checkpoint
 # folder for its checkpoint and sink; the ``run_*`` functions take a folder
 # so that a caller can stop a job and resume it on the same checkpoint.
 
 
-def topic_files(spark: SparkSession, tables_dir: str) -> TopicFiles:
-    """The landed readings topic of ``tables_dir`` as a file-backed topic source.
+def table_files(spark: SparkSession, tables_dir: str, name: str) -> TopicFiles:
+    """The landed table ``name`` of ``tables_dir`` as the source of a file stream.
 
     The table may be a single Parquet file or a folder of part files; a file
     stream reads folders, so a single file is read from its parent folder,
     selected by name.
     """
-    path = table_path(tables_dir, FLOW_MESSAGES)
+    path = table_path(tables_dir, name)
     files = spark.read.parquet(path).inputFiles()
-    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{FLOW_MESSAGES}.parquet"):
-        return TopicFiles(tables_dir, pattern=f"{FLOW_MESSAGES}.parquet")
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet"):
+        return TopicFiles(tables_dir, pattern=f"{name}.parquet")
     return TopicFiles(path, pattern="*.parquet")
 
 
+def topic_files(spark: SparkSession, tables_dir: str) -> TopicFiles:
+    """The landed readings topic of ``tables_dir`` as a file-backed topic source."""
+    return table_files(spark, tables_dir, FLOW_MESSAGES)
+
+
 def _topic(spark: SparkSession, source: TopicFiles | KafkaTopic) -> DataFrame:
     return read_topic_stream(spark, source)
 
@@ -514,6 +534,41 @@ def congestion_alert_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stateful.read_alerts(spark, folder)
 
 
+def silent_point_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Alerts for points that have sent no valid reading for 30 minutes."""
+    folder = run_folder(spark, "silent_point_alerts")
+    handler = stateful.silent_point_handler(spark, folder)
+    q = stateful.run_batches(
+        _landed_topic(spark, tables_dir), handler, f"{folder}/checkpoint", available_now=True
+    )
+    q.awaitTermination()
+    if _last_batch(q) < 0:
+        return spark.createDataFrame([], stateful.SILENCE_SCHEMA)
+    return stateful.read_silences(spark, folder)
+
+
+def run_unpublished_answers(
+    spark: SparkSession, answers: DataFrame, topic: DataFrame, folder: str, available_now: bool = True
+) -> StreamingQuery:
+    """Report API answers that never reached the topic to ``folder/table``, from both as streams.
+
+    What may still be matched is kept in ``folder/checkpoint``, so a restart reports no
+    answer again and misses none.
+    """
+    stream = queries.unpublished_answers_stream(answers, topic)
+    sink = queries.Sink("parquet", f"{folder}/table", f"{folder}/checkpoint")
+    return queries.run_to_end(stream, sink) if available_now else queries.run(stream, sink)
+
+
+def unpublished_answers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accepted API answers without a message for their point within 10 minutes."""
+    folder = run_folder(spark, "unpublished_answers")
+    source = table_files(spark, tables_dir, FLOW_RESPONSES)
+    answers = stream_table(spark, source.folder, RESPONSE_SCHEMA, source.pattern)
+    run_unpublished_answers(spark, answers, _landed_topic(spark, tables_dir), folder)
+    return spark.read.schema("point STRING, fetched_at TIMESTAMP").parquet(f"{folder}/table")
+
+
 def model_table_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build the model table incrementally from the readings stream."""
     folder = run_folder(spark, "model_table_stream")
@@ -534,14 +589,15 @@ def run_delay_scores(
     folder: str,
     available_now: bool = True,
     to_console: bool = False,
+    columns: tuple[str, ...] = ("point", "event_time", "prediction"),
 ) -> StreamingQuery:
-    """Score rows of the model table at path ``model_table`` as they arrive.
+    """Score rows of the model table at path ``model_table`` as they are appended.
 
-    Predictions go to ``folder/table`` or to the console. With ``available_now`` off the
+    Their ``columns``, predictions among them, go to ``folder/table`` or to the console. With ``available_now`` off the
     query keeps running. Either way a restart goes on from ``folder/checkpoint``.
     """
     rows = stream_table(spark, model_table, MODEL_TABLE_SCHEMA)
-    scored = delay.predict(model, table.complete_rows(rows)).select("point", "event_time", "prediction")
+    scored = delay.predict(model, table.complete_rows(rows)).select(*columns)
     if to_console:
         sink = queries.Sink("console", None, f"{folder}/checkpoint", (("truncate", "false"),))
     else:

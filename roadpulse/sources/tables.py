@@ -65,6 +65,6 @@ def read_links(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ROAD_LINKS)
 
 
-def stream_table(spark: SparkSession, path: str, schema) -> DataFrame:
+def stream_table(spark: SparkSession, path: str, schema, pattern: str = "*") -> DataFrame:
     """Read new Parquet files of a table as they arrive; a file stream needs its schema declared."""
-    return spark.readStream.schema(schema).parquet(path)
+    return spark.readStream.schema(schema).option("pathGlobFilter", pattern).parquet(path)

@@ -17,9 +17,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions import readings as R
+from roadpulse.functions.time import MICROS_PER_MINUTE, floor_micros
 from roadpulse.operators import cleaning
 from roadpulse.plans import windows
 from roadpulse.plans.readings import (
@@ -28,6 +30,7 @@ from roadpulse.plans.readings import (
     FEATURE_READINGS_SQL,
     RAW_INGEST_SQL,
 )
+from roadpulse.plans.responses import COLLECT_FLOW_READINGS_SQL, collect_flow_readings
 from roadpulse.plans.windows import WINDOW_FEATURES_BATCH_SQL
 from roadpulse.schemas import CLEAN_INGEST_COLUMNS, RAW_INGEST_COLUMNS
 
@@ -150,6 +153,32 @@ def dedup_redeliveries_bounded_stream(
     return deduped.select(*RAW_INGEST_COLUMNS)
 
 
+def unpublished_answers_stream(responses: DataFrame, records: DataFrame, bound: str = WATERMARK) -> DataFrame:
+    """Accepted API answers that no message for their point follows on the topic within ``bound``.
+
+    An outer join of both streams: an answer without a message is given out once the
+    watermark, that of the slower stream, has passed the time in which one could come.
+    Both sides are then forgotten. Rows are joined by point and stretch of time, so a busy
+    point is spread over many tasks; a message counts for its own stretch and the one before.
+    """
+    size = int(bound.split()[0]) * MICROS_PER_MINUTE
+    answers = collect_flow_readings(responses).select(
+        "point", "fetched_at", F.trim("point").alias("_point"), floor_micros("fetched_at", size).alias("_part")
+    )
+    messages = cleaning.raw_readings(records).where(F.col("point").isNotNull())
+    messages = messages.select(F.trim("point").alias("_sent"), "timestamp").withWatermark("timestamp", bound)
+    part = floor_micros("timestamp", size)
+    messages = messages.select("*", F.explode(F.array(part, part - 1)).alias("_sent_part"))
+    published = (
+        (F.col("_point") == F.col("_sent"))
+        & (F.col("_part") == F.col("_sent_part"))
+        & (F.col("timestamp") >= F.col("fetched_at"))
+        & (F.col("timestamp") <= F.col("fetched_at") + F.expr(f"INTERVAL {bound}"))
+    )
+    joined = answers.withWatermark("fetched_at", bound).join(messages, published, "left_outer")
+    return joined.where(F.col("_sent").isNull()).select("point", "fetched_at")
+
+
 # What the streams produce when the whole topic arrives in one batch.
 
 RAW_INGEST_STREAM_SQL = RAW_INGEST_SQL
@@ -181,3 +210,20 @@ WITH c AS ({CLEANED_READINGS_SQL})
 SELECT DISTINCT * FROM c
 WHERE currentSpeed >= 0 AND freeFlowSpeed > 0 AND confidence BETWEEN 0.0 AND 1.0
 """
+
+SILENT_POINT_ALERTS_SQL = f"""
+WITH d AS (SELECT DISTINCT point, event_time FROM ({FEATURE_READINGS_SQL})),
+l AS (SELECT *, lead(event_time) OVER (PARTITION BY point ORDER BY event_time) AS following FROM d)
+SELECT point, event_time AS last_seen, event_time + INTERVAL 30 MINUTE AS alert_at FROM l
+WHERE (following IS NULL OR following > event_time + INTERVAL 30 MINUTE)
+  AND event_time + INTERVAL 40 MINUTE <= (SELECT max(event_time) FROM d)
+"""
+
+UNPUBLISHED_ANSWERS_SQL = f"""
+WITH a AS (SELECT point, fetched_at FROM ({COLLECT_FLOW_READINGS_SQL})),
+m AS (SELECT trim(point, ' ') AS sent, "timestamp" AS t FROM ({RAW_INGEST_SQL}) WHERE point IS NOT NULL),
+ends AS (SELECT least((SELECT max(fetched_at) FROM a), (SELECT max(t) FROM m)) - INTERVAL 10 MINUTE AS ends_at)
+SELECT point, fetched_at FROM a, ends
+WHERE fetched_at + INTERVAL 10 MINUTE < ends_at AND NOT EXISTS (
+  SELECT 1 FROM m WHERE sent = trim(a.point, ' ') AND t >= fetched_at AND t <= fetched_at + INTERVAL 10 MINUTE)
+"""

@@ -209,6 +209,45 @@ def read_alerts(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(schema).parquet(f"{folder}/alerts").drop("batch")
 
 
+TIMES_SCHEMA = T.StructType([T.StructField("point", T.StringType()), T.StructField("event_time", T.TimestampType())])
+SILENCE_SCHEMA = "point STRING, last_seen TIMESTAMP, alert_at TIMESTAMP"
+
+
+def silent_point_handler(
+    spark: SparkSession, folder: str, silence_minutes: int = episodes.GAP_MINUTES, late_minutes: int = 10
+) -> Callable[[DataFrame, int], None]:
+    """Alert once for every reading that no other of its point follows within ``silence_minutes``.
+
+    Time goes by the newest valid reading of all points, so a point that never reports
+    again is noticed as soon as others go on. A silence is judged ``late_minutes`` after it
+    is complete. Until then its reading is kept, also across restarts; readings that arrive
+    when their own silence has already been judged are ignored.
+    """
+    state = Snapshots(spark, f"{folder}/recent", TIMES_SCHEMA)
+    wait, at = (silence_minutes + late_minutes) * MICROS_PER_MINUTE, F.unix_micros("event_time")
+
+    def handle(records: DataFrame, batch_id: int) -> None:
+        earlier = state.read(batch_id - 1)
+        judged = earlier.agg(F.max(at) - wait).first()[0]
+        open_ = F.lit(True) if judged is None else at > judged
+        fresh = cleaning.feature_readings(records).select("point", "event_time")
+        state.write(earlier.unionByName(fresh).where(open_).distinct(), batch_id)
+        times = state.read(batch_id)
+        due = times.agg((F.max(at) - wait).alias("due"))
+        followed_late = episodes.reading_gaps(times, silence_minutes).select("point", F.col("gap_start").alias("last_seen"))
+        last = times.groupBy("point").agg(F.max("event_time").alias("last_seen"))
+        silences = followed_late.union(last).join(F.broadcast(due), F.unix_micros("last_seen") <= F.col("due"))
+        alert_at = F.col("last_seen") + F.expr(f"INTERVAL {silence_minutes} MINUTES")
+        _write_output(silences.select("point", "last_seen", alert_at.alias("alert_at")), f"{folder}/silences", batch_id)
+
+    return handle
+
+
+def read_silences(spark: SparkSession, folder: str) -> DataFrame:
+    """All silences alerted so far."""
+    return spark.read.schema(f"{SILENCE_SCHEMA}, batch INT").parquet(f"{folder}/silences").drop("batch")
+
+
 def model_table_handler(spark: SparkSession, folder: str) -> Callable[[DataFrame, int], None]:
     """Append each batch's model-table rows, with trailing means over earlier and current readings.
 

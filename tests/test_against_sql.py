@@ -68,6 +68,8 @@ CASES = {
     "congestion_episodes": episodes.CONGESTION_EPISODES_SQL,
     "congestion_areas": network.CONGESTION_AREAS_SQL,
     "congestion_spread": network.CONGESTION_SPREAD_SQL,
+    "silent_point_alerts": streams.SILENT_POINT_ALERTS_SQL,
+    "unpublished_answers": streams.UNPUBLISHED_ANSWERS_SQL,
     "reading_gaps": episodes.READING_GAPS_SQL,
     "collect_flow_readings": responses.COLLECT_FLOW_READINGS_SQL,
     "rejected_responses": responses.REJECTED_RESPONSES_SQL,

@@ -57,3 +57,32 @@ def test_status_upsert_does_not_depend_on_arrival_order(spark, sf001, scratch):
     got = stateful.read_status(spark, f"{scratch}/job", q.lastProgress["batchId"])
     want = jobs.latest_point_status(spark, sf001)
     assert normalize(got.toPandas()) == normalize(want.toPandas())
+
+
+def test_each_silence_is_alerted_once_across_batches_and_restarts(spark, sf001, scratch):
+    _land_by_day(spark, sf001, f"{scratch}/topic")
+    schema = spark.read.parquet(f"{scratch}/topic/day-00").schema
+    for days in ("day-0[0-3]", "day-*"):  # the second run goes on where the first one stopped
+        handler = stateful.silent_point_handler(spark, f"{scratch}/job")
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/topic/{days}")
+        stateful.run_batches(stream, handler, f"{scratch}/job/checkpoint", available_now=True).awaitTermination()
+    got = stateful.read_silences(spark, f"{scratch}/job")
+    assert got.count() > 0
+    assert normalize(got.toPandas()) == normalize(jobs.silent_point_alerts(spark, sf001).toPandas())
+
+
+def test_unpublished_answers_over_several_batches(spark, sf001, scratch):
+    responses = spark.read.parquet(f"{sf001}/flow_responses.parquet")
+    records = spark.read.parquet(f"{sf001}/flow_messages.parquet")
+    days = sorted(r[0] for r in responses.select(utc_date("fetched_at")).distinct().collect())
+    for day in days:  # one run a day, each on the same checkpoint
+        for rows, at, name in ((responses, "fetched_at", "answers"), (records, "timestamp", "topic")):
+            rows.where(utc_date(at) == F.lit(day)).coalesce(1).write.mode("append").parquet(f"{scratch}/{name}")
+        streams = (spark.readStream.schema(t.schema).parquet(f"{scratch}/{n}") for t, n in ((responses, "answers"), (records, "topic")))
+        jobs.run_unpublished_answers(spark, *streams, f"{scratch}/job")
+    got = normalize(spark.read.parquet(f"{scratch}/job/table").toPandas())
+    want = normalize(jobs.unpublished_answers(spark, sf001).toPandas())
+    last = max(row[1] for row in want)
+    # Each day's end waits for the next day; readings from clocks ahead land there too.
+    assert len(got) == len(set(got)) + len(want) - len(set(want))
+    assert len(set(want) - set(got)) <= 0.01 * len(want), last
