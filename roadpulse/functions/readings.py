@@ -22,19 +22,15 @@ FREE_FLOW = "FREE_FLOW"
 CONGESTED_LABELS = (HEAVY, STAND_STILL, CLOSED)
 
 
-_FRAMED = T.StructType(
-    [
-        T.StructField(
-            "reading",
-            T.StructType(
-                [
-                    T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
-                    for f in READING_SCHEMA
-                ]
-            ),
-        ),
-        T.StructField("complete", T.BooleanType()),
-    ]
+# The message and the mark after it, as items of one array.
+_FRAMED = T.ArrayType(
+    T.StructType(
+        [
+            T.StructField(f.name, T.VariantType() if isinstance(f.dataType, T.StringType) else f.dataType)
+            for f in READING_SCHEMA
+        ]
+        + [T.StructField("_mark", T.StringType())]
+    )
 )
 
 
@@ -56,18 +52,37 @@ def parse_reading(json_text: Column | str) -> Column:
     text (empty, truncated, an array, an object with more text after it) gives
     a struct of NULL fields.
     """
-    # The member after the message is only reached if the message ends where it should.
-    framed = F.concat(F.lit('{"reading":'), _col(json_text), F.lit(',"complete":true}'))
-    parsed = F.from_json(framed, _FRAMED, {"allowSingleQuotes": "false"})
+    text = _col(json_text)
+    # The mark is the second item only if the message is one value; no text can hold its own hash.
+    mark = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(',{"_mark":"'), mark, F.lit('"}]'))
+    parsed = F.struct(
+        F.from_json(framed, _FRAMED, {"allowSingleQuotes": "false"}).alias("items"),
+        mark.alias("mark"),
+        _has_bare_nan(text).alias("bare_nan"),
+    )
 
     def checked(frame: Column) -> Column:
-        reading = F.when(frame["complete"], frame["reading"])
+        items = frame["items"]
+        whole = (F.size(items) == 2) & (F.get(items, 1)["_mark"] == frame["mark"]) & ~frame["bare_nan"]
+        reading = F.when(whole, F.get(items, 0))
         return F.struct(*[_typed(reading[f.name], f.dataType).alias(f.name) for f in READING_SCHEMA])
 
     # Within the array the parse runs once, however many fields are read from it.
     return F.get(F.transform(F.array(parsed), checked), 0)
 
 
+def _has_bare_nan(text: Column) -> Column:
+    """Whether a text has ``NaN`` or an infinity without quotes, which isn't JSON.
+
+    The parser must accept these words to read them from quoted values, and then does so
+    without quotes too. The few texts that hold one are parsed again without them.
+    """
+    named = text.contains("NaN") | text.contains("INF") | text.contains("Infinity")
+    strict = F.from_json(text, "map<string, string>", {"allowNonNumericNumbers": "false"})
+    return F.coalesce(named & strict.isNull(), F.lit(False))
+
+
 def _typed(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.StringType):  # parsed as a variant, which keeps the JSON type
         return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))

@@ -239,6 +239,11 @@ def fastest_routes(spark: SparkSession, tables_dir: str, start: int | None = Non
     return network.fastest_routes(read_links(spark, tables_dir), _feature_readings(spark, tables_dir), start)
 
 
+def road_network_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rank of every junction by the traffic that passes it, and the network it belongs to."""
+    return network.junction_ranks(read_links(spark, tables_dir), _feature_readings(spark, tables_dir))
+
+
 def congestion_areas(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Jams that span adjoining points, in every 10-minute window."""
     return network.congestion_areas(read_links(spark, tables_dir), _feature_readings(spark, tables_dir))

@@ -1,6 +1,6 @@
-"""Graphs as tables of links: connected components and shortest paths.
+"""Graphs as tables of links: connected components, shortest paths and ranks of nodes.
 
-Both work in rounds of joins and aggregates over the links. Each round is written to
+All work in rounds of joins and aggregates over the links. Each round is written to
 the shared folder, so a lost executor costs one round at most.
 """
 
@@ -106,3 +106,29 @@ def least_costs(links: DataFrame, start: int, costs: list[str], size: int = BLOC
         state = materialize(spark, merged.select("node", *costs, improved.alias("improved")), "network-costs")
         if state.where("improved").isEmpty():
             return state.drop("improved")
+
+
+def rank_nodes(links: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+    """Rows ``(node, rank)``: how often a traveller is at each node; the ranks add up to 1.
+
+    From a node the traveller follows a link from ``a`` to ``b``, likelier one of greater
+    ``weight`` (above 0), or with a chance of ``1 - damping`` starts anew at any node; also
+    where no link leads on. Ranks are those after ``rounds`` steps from an even start.
+    """
+    spark = links.sparkSession
+    ways = links.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+    total = ways.groupBy("a").agg(F.sum("weight").alias("total"))
+    ways = ways.join(total, "a").select("a", "b", (F.col("weight") / F.col("total")).alias("share"))
+    ways = materialize(spark, ways, "node-ways")
+    nodes = ways.select(F.col("a").alias("node"), F.lit(True).alias("leads_on"))
+    nodes = nodes.union(ways.select("b", F.lit(False))).groupBy("node").agg(F.bool_or("leads_on").alias("leads_on"))
+    nodes = materialize(spark, nodes, "nodes")
+    n = nodes.count()
+    state = nodes.withColumn("rank", F.lit(1 / max(n, 1)))
+    for _ in range(rounds if n else 0):
+        stuck = state.where(~F.col("leads_on")).agg(F.sum("rank")).first()[0] or 0.0
+        moved = state.join(ways, F.col("node") == F.col("a")).groupBy(F.col("b").alias("node"))
+        moved = moved.agg(F.sum(F.col("rank") * F.col("share")).alias("moved"))
+        rank = damping * (F.coalesce("moved", F.lit(0.0)) + stuck / n) + (1 - damping) / n
+        state = materialize(spark, nodes.join(moved, "node", "left").select("node", "leads_on", rank.alias("rank")), "node-ranks")
+    return state.select("node", "rank")

@@ -6,11 +6,12 @@ import heapq
 import math
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from roadpulse import jobs
-from roadpulse.operators.graph import least_costs
+from roadpulse.operators.graph import least_costs, rank_nodes
 from roadpulse.plans import network
 from tests.compare import duckdb_result
 
@@ -77,3 +78,30 @@ def test_areas_add_up_to_the_timeline(spark, sf001):
     timeline = jobs.network_congestion_timeline(spark, sf001)
     congested = timeline.select("window_start", (F.col("points_congested") + F.col("points_closed")).alias("points"))
     assert sorted(areas.collect()) == sorted(congested.where("points > 0").collect())
+
+
+def test_ranks_equal_those_of_a_dense_matrix(spark):
+    pick = random.Random(9)
+    links = [(pick.randrange(12), pick.randrange(15), pick.choice([0.5, 1.0, 3.0])) for _ in range(40)]  # 12 to 14 lead nowhere
+    found = {r.node: r.rank for r in rank_nodes(spark.createDataFrame(links, "a long, b long, weight double"), rounds=6).collect()}
+    nodes = sorted({x for link in links for x in link[:2]})
+    step = np.zeros((len(nodes), len(nodes)))
+    for a, b, weight in links:
+        step[nodes.index(b), nodes.index(a)] += weight
+    onward = step.sum(axis=0)
+    step = np.where(onward > 0, step / np.where(onward > 0, onward, 1), 1 / len(nodes))
+    rank = np.full(len(nodes), 1 / len(nodes))
+    for _ in range(6):
+        rank = 0.85 * step @ rank + 0.15 / len(nodes)
+    assert any(onward == 0)
+    same(found, dict(zip(nodes, rank.tolist(), strict=True)))
+
+
+def test_network_analysis_covers_all_junctions(spark, sf001):
+    found = jobs.road_network_analysis(spark, sf001).collect()
+    assert math.isclose(sum(r.traffic_share for r in found), 1)
+    sizes = {}
+    for r in found:
+        assert r.network <= r.junction and r.links_in + r.links_out > 0
+        sizes[r.network] = sizes.get(r.network, 0) + 1
+    assert len(sizes) > 1 and max(sizes.values()) > len(found) / 2

@@ -158,3 +158,29 @@ def test_only_one_whole_object_with_typed_fields_is_read(spark, text, point, frc
     read = spark.createDataFrame([(text,)], "t string").select(F.inline(F.array(R.parse_reading("t"))))
     row = read.first()
     assert (row.point, row.frc, row.currentSpeed) == (point, frc, speed)
+
+
+@pytest.mark.parametrize(
+    "text",
+    [
+        '{"point":"A","currentSpeed":NaN}',
+        '{"point":"A","currentSpeed":-Infinity}',
+        '{"point":"A","currentSpeed":5},"complete":true,"x":{"a":1}',
+        '{"point":"A"},{"_mark":"1"}',
+        '{"point":"A"}],[{"point":"B"}',
+        '{"point":"A"},{"point":"B"}',
+        '[{"point":"A"}]',
+        '"A"',
+    ],
+)
+def test_what_is_not_one_json_object_has_no_fields(spark, text):
+    # Made-up texts, some of them written to close the parser's frame early.
+    row = spark.createDataFrame([(text,)], "t string").select(R.parse_reading("t").alias("r")).first().r
+    assert set(row.asDict().values()) == {None}
+
+
+def test_quoted_nan_and_a_point_of_that_name_are_read(spark):
+    text = '{"point":"NaN","currentSpeed":"NaN","freeFlowSpeed":"fast","frc":"Infinity","confidence":0.5}'
+    row = spark.createDataFrame([(text,)], "t string").select(R.parse_reading("t").alias("r")).first().r
+    assert (row.point, row.frc, row.freeFlowSpeed, row.confidence) == ("NaN", "Infinity", None, 0.5)
+    assert row.currentSpeed != row.currentSpeed
