@@ -37,7 +37,7 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 _TWO_SPACES = re.compile(r"\s\s").search
 _SPACES = re.compile(r"(?<=\S) ").split
 #: Words, and pairs of tokens, that a worker remembers; when full, a memory starts anew.
-REMEMBERED = 300_000
+REMEMBERED = 100_000
 
 
 def read_ranks(path: str) -> tuple[bytes, ...]:
@@ -208,6 +208,28 @@ def decode(
     return with_columns(encoded, make, "decoded binary", ids)
 
 
+def encode_and_decode(docs: DataFrame, ranks_path: str | None = None, text: str = "text") -> DataFrame:
+    """``docs`` with ``token_ids`` and ``decoded``, as ``decode(encode(docs))`` gives them.
+
+    One pass over the texts makes both, so a task needs one Python worker instead of two.
+    """
+    encoder_of_worker = shared_encoder(docs.sparkSession, ranks_path)
+
+    def make() -> Callable[[Piece], list[pa.Array]]:
+        encoder = encoder_of_worker()
+        lookup = encoder.tokens.__getitem__
+
+        def run(piece: Piece) -> list[pa.Array]:
+            bounds = zip(piece.offsets, piece.offsets[1:], strict=False)
+            ids = [encoder.encode(piece.data[a:b].tobytes().decode("utf-8", "replace")) for a, b in bounds]
+            decoded = (b"".join(map(lookup, np.frombuffer(packed, "<u4").tolist())) for packed in ids)
+            return [pa.array(ids, pa.binary()), pa.array(decoded, pa.binary())]
+
+        return run
+
+    return with_columns(docs, make, "token_ids binary, decoded binary", text)
+
+
 def document_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode and decode every document; count its tokens and digest ids and bytes.
 
@@ -216,7 +238,7 @@ def document_token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
     decoded bytes, which equal the text's own UTF-8 bytes.
     """
     docs = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
-    return decode(encode(docs).drop("text")).select(
+    return encode_and_decode(docs).select(
         "doc_id",
         (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

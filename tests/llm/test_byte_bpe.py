@@ -42,3 +42,10 @@ def test_crossing_tokens_go_to_the_larger_part_and_to_the_first_of_equal_ones():
     section, crossing = token_counts.attribute(np.array([0, 2, 5, 7, 9]), np.array([0, 3, 6, 9]))
     assert section.tolist() == [0, 1, 1, 2]
     assert crossing.tolist() == [False, True, True, False]
+
+
+def test_one_pass_equals_two(odd_docs):
+    one = byte_bpe.encode_and_decode(odd_docs)
+    two = byte_bpe.decode(byte_bpe.encode(odd_docs))
+    assert one.columns == two.columns
+    assert sorted(map(str, one.collect())) == sorted(map(str, two.collect()))
