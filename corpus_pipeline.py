@@ -67,7 +67,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame
 
     A null text becomes an empty one.
     """
-    decoded = byte_bpe.decode(byte_bpe.encode(_packed(docs)).drop("text"))
+    decoded = byte_bpe.encode_and_decode(_packed(docs))
     text = F.col("decoded").cast("string").alias("text")
     others = [text if c == "text" else F.col(f"row.`{c}`") for c in docs.columns if c not in ("token_ids", "n_tokens")]
     return decoded.select(*others, "token_ids", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"))
