@@ -239,6 +239,11 @@ def fastest_routes(spark: SparkSession, tables_dir: str, start: int | None = Non
     return network.fastest_routes(read_links(spark, tables_dir), _feature_readings(spark, tables_dir), start)
 
 
+def closure_impact(spark: SparkSession, tables_dir: str, start: int | None = None) -> DataFrame:
+    """Junctions cut off and time lost when each point that was ever closed is closed."""
+    return network.closure_impact(read_links(spark, tables_dir), _feature_readings(spark, tables_dir), start)
+
+
 def road_network_analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rank of every junction by the traffic that passes it, and the network it belongs to."""
     return network.junction_ranks(read_links(spark, tables_dir), _feature_readings(spark, tables_dir))

@@ -108,6 +108,59 @@ def least_costs(links: DataFrame, start: int, costs: list[str], size: int = BLOC
             return state.drop("improved")
 
 
+def detours(links: DataFrame, start: int) -> DataFrame:
+    """What the loss of each owner's links does to the best ways from ``start``.
+
+    ``links`` lead from ``a`` to ``b`` (long) at a ``cost`` (double, not negative); ``owner``
+    names those that go together, and is null for links that always stay. Rows
+    ``(owner, node, before, after)``: the least cost of ``node`` with all links, and without
+    those of ``owner``, null if no way is left. A node that isn't returned for an owner
+    keeps its cost.
+
+    One best way to each node is kept, as a tree. Only nodes whose way uses an owner's link
+    are searched again, for all owners at once: from the nodes around them, which keep
+    their costs. So the work grows with what the owners' links carry, not with owners
+    times nodes.
+    """
+    spark = links.sparkSession
+    links = materialize(spark, links.select("a", "b", "cost", "owner"), "owned-links")
+    best = least_costs(links, start, ["cost"]).withColumnRenamed("cost", "best")
+
+    def at(end: str, table: DataFrame, value: str) -> DataFrame:
+        return table.select(F.col("node").alias(end), F.col(value).alias(f"{value}_{end}"))
+
+    on_best = links.join(at("a", best, "best"), "a").join(at("b", best, "best"), "b")
+    on_best = materialize(spark, on_best.where(F.col("best_a") + F.col("cost") == F.col("best_b")), "best-links")
+    # Links without cost can form circles; counting steps from the start leaves none.
+    steps = least_costs(on_best.select("a", "b", F.lit(1.0).alias("steps")), start, ["steps"])
+    onward = on_best.join(at("a", steps, "steps"), "a").join(at("b", steps, "steps"), "b")
+    onward = onward.where(F.col("steps_a") + 1 == F.col("steps_b"))
+    last = F.min(F.struct(F.col("owner").isNotNull().alias("owned"), "a", "owner"))
+    tree = materialize(spark, onward.groupBy(F.col("b").alias("node")).agg(last.alias("last")), "best-ways")
+
+    # Each round doubles the length of way that is known to the nodes.
+    used = tree.where("last.owned").select("node", "last.owner")
+    up = tree.where(F.col("last.a") != start).select("node", F.col("last.a").alias("up"))
+    while not up.isEmpty():
+        before = used.select(F.col("node").alias("up"), "owner")
+        used = materialize(spark, used.union(up.join(before, "up").select("node", "owner")).distinct(), "used-owners")
+        further = up.select(F.col("node").alias("up"), F.col("up").alias("further"))
+        up = materialize(spark, up.join(further, "up").select("node", F.col("further").alias("up")), "ways-up")
+
+    # Neighbouring numbers for neighbouring nodes, apart for each owner.
+    hurt = used.repartitionByRange("owner", "node").sortWithinPartitions("owner", "node")
+    hurt = materialize(spark, hurt.withColumn("id", F.monotonically_increasing_id()), "hurt-nodes")
+    lost = hurt.select(F.col("owner").alias("lost"), F.col("node").alias("b"), "id")
+    into = links.join(lost, "b").where(~F.col("owner").eqNullSafe(F.col("lost"))).join(at("a", best, "best"), "a")
+    also = hurt.select(F.col("owner").alias("lost"), F.col("node").alias("a"), F.col("id").alias("from"))
+    into = into.join(also, ["lost", "a"], "left")
+    outside = -1  # stands for all nodes that keep their costs
+    cost = F.col("cost") + F.when(F.col("from").isNull(), F.col("best_a")).otherwise(0.0)
+    ways = into.select(F.coalesce("from", F.lit(outside)).alias("a"), F.col("id").alias("b"), cost.alias("after"))
+    after = least_costs(ways, outside, ["after"]).withColumnRenamed("node", "id")
+    return hurt.join(best, "node").join(after, "id", "left").select("owner", "node", F.col("best").alias("before"), "after")
+
+
 def rank_nodes(links: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:
     """Rows ``(node, rank)``: how often a traveller is at each node; the ranks add up to 1.
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse import jobs
-from roadpulse.operators.graph import least_costs, rank_nodes
+from roadpulse.operators.graph import detours, least_costs, rank_nodes
 from roadpulse.plans import network
 from tests.compare import duckdb_result
 
@@ -73,6 +73,47 @@ def test_unusable_links_are_left_out(spark, sf001):
     assert {r.junction for r in network.fastest_routes(links, valid).collect()} == {2}
 
 
+@pytest.mark.parametrize("seed", [3, 4])
+def test_detours_equal_searches_without_the_links(spark, seed):
+    pick = random.Random(seed)
+    links = [(pick.randrange(40), pick.randrange(40), pick.choice([0.0, 0.0, 1.5, 4.0]), pick.choice("pqr") if pick.random() < 0.5 else None) for _ in range(90)]
+    links += [(0, 50, 1.0, "s"), (50, 51, 1.0, None), (51, 50, 0.0, None), (0, 60, 2.0, "p"), (0, 60, 2.0, "q")]  # a bridge; two equal ways
+    before = dijkstra([x[:3] for x in links], 0)
+    found = {(r.owner, r.node): (r.before, r.after) for r in detours(spark.createDataFrame(links, "a long, b long, cost double, owner string"), 0).collect()}
+    assert found["s", 51] == (2.0, None)
+    for owner in "pqrs":
+        after = dijkstra([x[:3] for x in links if x[3] != owner], 0)
+        for node, cost in before.items():
+            was, now = found.get((owner, node), (cost, cost))
+            assert math.isclose(was, cost) and (now is None) == (node not in after)
+            assert now is None or math.isclose(now, after[node])
+
+
+def test_closures_on_the_given_network(spark, sf001):
+    found = {r.point: r[1:] for r in jobs.closure_impact(spark, sf001).collect()}
+    assert found.keys() == {r.point for r in jobs.closure_episodes(spark, sf001).select("point").distinct().collect()}
+    sql = """SELECT DISTINCT link_id, from_node, to_node, length_m / (speed_limit * 0.44704) AS s, trim(point, ' ') AS point,
+             length_m >= 0 AND speed_limit > 0 AS usable FROM road_links"""
+    links = list(duckdb_result(sf001, sql).itertuples(index=False))
+    starts = [link.from_node for link in links]
+    start = max(sorted(set(starts)), key=starts.count)
+    links = [x for x in links if x.usable is True or x.usable == 1]
+    before = dijkstra([(x.from_node, x.to_node, x.s) for x in links], start)
+    for point, (cut_off, delayed, extra) in found.items():
+        after = dijkstra([(x.from_node, x.to_node, x.s) for x in links if x.point != point], start)
+        grown = [after[n] - cost for n, cost in before.items() if n in after and after[n] - cost > 1]
+        assert (cut_off, delayed) == (len(before) - len(after), len(grown))
+        assert math.isclose(extra, sum(grown), rel_tol=1e-9, abs_tol=1e-6)
+    assert any(row[0] for row in found.values()) and any(row[1] for row in found.values())
+
+
+def test_closures_without_links(spark, sf001):
+    links, valid = spark.createDataFrame([], LINKS), jobs.feature_readings(spark, sf001)
+    found = network.closure_impact(links, valid).collect()
+    assert found and all(row[1:] == (0, 0, 0.0) for row in found)
+    assert network.closure_impact(links, valid.limit(0)).count() == 0
+
+
 def test_areas_add_up_to_the_timeline(spark, sf001):
     areas = jobs.congestion_areas(spark, sf001).groupBy("window_start").agg(F.sum("points").alias("points"))
     timeline = jobs.network_congestion_timeline(spark, sf001)
