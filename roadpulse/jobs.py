@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.models import delay, forecast, table
+from roadpulse.models import delay, forecast, levels, table
 from roadpulse.operators import cleaning
 from roadpulse.plans import (
     anomalies,
@@ -384,6 +384,13 @@ def hourly_delay_forecast(
     return forecast.hourly_delay_forecast(_feature_readings(spark, tables_dir), cutoff)
 
 
+def congestion_level_forecast(
+    spark: SparkSession, tables_dir: str, cutoff: dt.datetime | None = None
+) -> DataFrame:
+    """Chance of each congestion level of each point, half an hour ahead, and the level that came."""
+    return levels.congestion_level_forecast(_feature_readings(spark, tables_dir), cutoff)
+
+
 # Streaming jobs. Each run gets its own folder under the shared checkpoint
 # folder for its checkpoint and sink; the ``run_*`` functions take a folder
 # so that a caller can stop a job and resume it on the same checkpoint.
