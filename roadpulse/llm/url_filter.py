@@ -3,19 +3,23 @@
 A rule is listed by its canonical URL, host and path. It holds for the host, its
 subdomains and all paths that start with its own, and the longest rule wins. So
 the canonical URLs that could decide on a page are its host and parent domains,
-each with the beginnings of its path. A blocked Bloom filter, small enough to be a
-constant of the query, rules most of them out without a join. The rest meets the
-list in an exact hash join, which removes false hits.
+each with the beginnings of its path. A blocked Bloom filter, a constant of the query,
+rules most of them out. Pages that are left without any have their verdict at once; only
+the others meet the list in an exact hash join, which removes false hits.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Blocks of the filter, of 64 bits each. The size is fixed: a longer list lets more
-#: pages pass on to the exact join, and changes no result.
-BLOCKS = 1024
+#: The filter has blocks of 64 bits, one for this many rules.
+RULES_PER_BLOCK = 4
+#: It has no more blocks than this (1 MB). Beyond half a million rules, more pages pass on
+#: to the exact join, which changes no result.
+MOST_BLOCKS = 1 << 17
 RULES = [
     ("com", "/", "allow"),
     ("example.com", "/en/", "block"),
@@ -35,8 +39,8 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
     return F.translate(host, _UPPER, _LOWER), path
 
 
-def _block(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(BLOCKS)).cast("int")
+def _block(key: Column, blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(blocks)).cast("int")
 
 
 def _bits(key: Column) -> Column:
@@ -46,6 +50,16 @@ def _bits(key: Column) -> Column:
     return bits[0].bitwiseOR(bits[1]).bitwiseOR(bits[2]).bitwiseOR(bits[3])
 
 
+def _possible(listed: DataFrame) -> Callable[[Column], Column]:
+    """A test for keys that may be in ``listed``; it passes all that are, and few others."""
+    blocks = min(MOST_BLOCKS, listed.count() // RULES_PER_BLOCK + 1)
+    held = listed.groupBy(_block(F.col("key"), blocks).alias("block")).agg(F.bit_or(_bits(F.col("key"))).alias("bits"))
+    words = dict.fromkeys(range(blocks), 0) | {row.block: row.bits for row in held.collect()}
+    # One text, which the optimizer turns into one array, instead of an expression for each block.
+    bloom = F.split(F.lit(",".join(map(str, words.values()))), ",").cast("array<bigint>")
+    return lambda key: F.get(bloom, _block(key, blocks)).bitwiseAND(_bits(key)) == _bits(key)
+
+
 def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", url: str = "url") -> DataFrame:
     """``pages`` with ``host``, ``path``, ``rule`` (canonical, or null) and ``verdict``.
 
@@ -57,9 +71,7 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", url: str =
     """
     rules = rules.dropna(subset=["host", "path", "verdict"]).groupBy("host", "path").agg(F.min("verdict").alias("verdict"))
     listed = rules.select(F.concat("host", "path").alias("key"), F.length("host").alias("host_length"), "verdict")
-    blocks = listed.groupBy(_block(F.col("key")).alias("block")).agg(F.bit_or(_bits(F.col("key"))).alias("bits"))
-    held = {row.block: row.bits for row in blocks.collect()}  # at most BLOCKS rows
-    bloom = F.array(*[F.lit(held.get(i, 0)).cast("long") for i in range(BLOCKS)])
+    may_be_listed = _possible(listed)
     lengths = [row[0] for row in rules.select(F.length("path")).distinct().collect()]  # at most a path's length
 
     host, path = host_and_path(F.col(url))
@@ -80,11 +92,10 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", url: str =
             ),
         )
     )
-    possible = F.filter(
-        keys, lambda k: F.get(bloom, _block(k["key"])).bitwiseAND(_bits(k["key"])) == _bits(k["key"])
-    )
+    possible = F.filter(keys, lambda k: may_be_listed(k["key"]))
+    undecided = F.size(possible) > 0
     # Each distinct address is looked up once, however many pages have it.
-    hits = pages.select("host", "path").distinct().withColumn("hit", F.explode(possible))
+    hits = pages.select("host", "path").where(undecided).distinct().withColumn("hit", F.explode(possible))
     longest = F.struct(F.length("key"), "host_length", "key", "verdict")
     decided = (
         hits.select("host", "path", "hit.key", "hit.host_length")
@@ -93,10 +104,12 @@ def judge(pages: DataFrame, rules: DataFrame, default: str = "allow", url: str =
         .agg(F.max(longest).alias("best"))
         .select("host", "path", F.col("best.key").alias("rule"), "best.verdict")
     )
-    kept = [c for c in pages.columns if c not in ("host", "path")]
-    return pages.join(decided, ["host", "path"], "left").select(
-        *[F.col(f"`{c}`") for c in kept], "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
+    kept = [F.col(f"`{c}`") for c in pages.columns if c not in ("host", "path")]
+    judged = pages.where(undecided).join(decided, ["host", "path"], "left").select(
+        *kept, "host", "path", "rule", F.coalesce("verdict", F.lit(default)).alias("verdict")
     )
+    free = pages.where(~undecided)
+    return judged.union(free.select(*kept, "host", "path", F.lit(None).cast("string").alias("rule"), F.lit(default).alias("verdict")))
 
 
 def page_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,8 @@ import random
 import re
 import time
 
+from pyspark.sql import functions as F
+
 from roadpulse.llm import byte_bpe, decontamination, licenses, personal_data, url_filter
 from tests.llm.conftest import prose
 
@@ -140,3 +142,18 @@ def test_url_rules(spark):
         _, rule, verdict = max(fits, default=(0, None, "allow"))
         assert (found[i].host, found[i].path, found[i].rule, found[i].verdict) == (host, path, rule, verdict)
     assert url_filter.judge(pages, rules.limit(0), "block").where("verdict = 'block'").count() == len(urls)
+
+
+def test_long_url_lists(spark):
+    listed = [(f"site{i}.example", "/a/" if i % 2 else "/", "block") for i in range(6000)]
+    rules = spark.createDataFrame(listed, "host string, path string, verdict string")
+    urls = [(i, f"http://www.site{i}.example/{'ab'[i % 3 == 0]}/") for i in range(0, 12000, 5)]
+    pages = spark.createDataFrame(urls, "page_id long, url string")
+    found = {r.page_id: r.verdict for r in url_filter.judge(pages, rules).collect()}
+    assert found == {i: "block" if i < 6000 and (i % 2 == 0 or i % 3) else "allow" for i, _ in urls}
+    keys = rules.select(F.concat("host", "path").alias("key"))
+    may_be_listed = url_filter._possible(keys)
+    assert keys.where(~may_be_listed(F.col("key"))).isEmpty()
+    others = spark.range(20000).select(F.concat(F.lit("other"), "id").alias("key"))
+    assert others.where(may_be_listed(F.col("key"))).count() < 1000
+    assert url_filter.judge(pages.limit(0), rules).count() == 0
