@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from roadpulse import jobs
@@ -91,6 +92,32 @@ def test_any_number_of_road_classes(spark, sf001, scratch):
     assert delay.predict(loaded, rows).where("prediction is not null").count() == rows.count()
 
 
+def test_trees_are_fitted_to_merged_rows_and_equal_those_of_all_rows(spark):
+    # Made-up readings: no two are equal, but many fall into the same bins.
+    i = F.col("id")
+    rows = spark.range(0, 9000, 1, 4).select(
+        (i % 3 * 20 + i / 9000).alias("currentSpeed"),
+        F.lit(60.0).alias("freeFlowSpeed"),
+        (i % 3 / 3.0).alias("congestion_ratio"),
+        (i % 4).cast("int").alias("hour"),
+        F.concat(F.lit("FRC"), i % 2).alias("frc"),
+        F.lit(30.0).alias("avg_speed_last10min"),
+        F.when(i % 10 == 0, i / 10.0).otherwise(0.0).alias("avg_delay_last10min"),
+        (i % 3 * 10 + i % 4 + i % 7 + F.when(i % 10 == 0, i / 50.0).otherwise(0.0)).cast("int").alias("delay_seconds"),
+    )
+    model = delay.train(rows, max_iter=3)
+    prepared = model.stages[-2].transform(delay.prepare_inputs(rows).transform(rows))
+    merged = delay.merge_alike(prepared)
+    assert merged.count() < 3000
+    assert merged.agg(F.sum("rows")).first()[0] == 9000
+    assert prepared.select("avg_delay_last10min_bin").distinct().count() > 20  # nine tenths have one value
+    boosted = model.stages[-1]
+    names = ("maxBins", "maxIter", "maxDepth", "stepSize", "seed")
+    every = GBTRegressor(labelCol="delay_seconds", **{n: boosted.getOrDefault(n) for n in names}).fit(prepared)
+    want = every.transform(prepared).withColumnRenamed("prediction", "want")
+    assert boosted.transform(want).where(F.abs(F.col("prediction") - F.col("want")) > 1e-6).isEmpty()
+
+
 def test_live_scores_follow_the_model_table(spark, sf001, scratch):
     rows = jobs.build_model_table(spark, sf001)
     assert jobs.build_model_table(spark, sf001).inputFiles() == rows.inputFiles()  # written once
