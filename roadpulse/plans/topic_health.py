@@ -21,6 +21,8 @@ from roadpulse.schemas import READING_FIELDS
 
 LATENESS = "10 minutes"
 LATENESS_SECONDS = 600
+#: Records whose keys one task compares at a time.
+RECORDS_PER_TASK = 500_000
 
 
 def topic_partition_summary(records: DataFrame) -> DataFrame:
@@ -86,12 +88,16 @@ def key_point_mismatch(raw: DataFrame) -> DataFrame:
     )
 
 
-def dedup_key_collisions(ingest: DataFrame) -> DataFrame:
-    """(key, offset, cleaned point) triples that distinct records share, so ingest would merge them."""
-    groups = ingest.groupBy("message_key", "offset", "point").agg(
-        F.countDistinct("topic", "partition").alias("records"),
-        F.countDistinct("partition").alias("partitions"),
-    )
+def dedup_key_collisions(ingest: DataFrame, tasks: int) -> DataFrame:
+    """(key, offset, cleaned point) triples that distinct records share, so ingest would merge them.
+
+    Hardly any triple repeats, so counting needs memory for every record. The triples
+    are dealt to ``tasks`` first; then no task counts more than its part of them.
+    """
+    triple = ["message_key", "offset", "point"]
+    places = ingest.select(*triple, "partition", "topic").repartition(tasks, *triple).distinct()
+    per_partition = places.groupBy(*triple, "partition").agg(F.count("*").alias("topics"))
+    groups = per_partition.groupBy(*triple).agg(F.sum("topics").alias("records"), F.count("*").alias("partitions"))
     return groups.filter(F.col("records") >= 2)
 
 
