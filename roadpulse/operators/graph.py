@@ -39,6 +39,15 @@ def components(links: DataFrame) -> DataFrame:
         down = materialize(spark, tied.where("a <> b").distinct(), "links")
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """``table`` for joins that move rows between tasks only, even when it is small.
+
+    A broadcast passes through the driver. Repeated every round, that adds up to many
+    times the graph.
+    """
+    return table.hint("merge")
+
+
 #: Neighbouring node numbers that share a block of links.
 BLOCK_NODES = 1 << 12
 
@@ -171,7 +180,7 @@ def rank_nodes(links: DataFrame, rounds: int = 20, damping: float = 0.85) -> Dat
     spark = links.sparkSession
     ways = links.groupBy("a", "b").agg(F.sum("weight").alias("weight"))
     total = ways.groupBy("a").agg(F.sum("weight").alias("total"))
-    ways = ways.join(total, "a").select("a", "b", (F.col("weight") / F.col("total")).alias("share"))
+    ways = ways.join(shuffled(total), "a").select("a", "b", (F.col("weight") / F.col("total")).alias("share"))
     ways = materialize(spark, ways, "node-ways")
     nodes = ways.select(F.col("a").alias("node"), F.lit(True).alias("leads_on"))
     nodes = nodes.union(ways.select("b", F.lit(False))).groupBy("node").agg(F.bool_or("leads_on").alias("leads_on"))
@@ -180,8 +189,8 @@ def rank_nodes(links: DataFrame, rounds: int = 20, damping: float = 0.85) -> Dat
     state = nodes.withColumn("rank", F.lit(1 / max(n, 1)))
     for _ in range(rounds if n else 0):
         stuck = state.where(~F.col("leads_on")).agg(F.sum("rank")).first()[0] or 0.0
-        moved = state.join(ways, F.col("node") == F.col("a")).groupBy(F.col("b").alias("node"))
+        moved = state.join(shuffled(ways), F.col("node") == F.col("a")).groupBy(F.col("b").alias("node"))
         moved = moved.agg(F.sum(F.col("rank") * F.col("share")).alias("moved"))
         rank = damping * (F.coalesce("moved", F.lit(0.0)) + stuck / n) + (1 - damping) / n
-        state = materialize(spark, nodes.join(moved, "node", "left").select("node", "leads_on", rank.alias("rank")), "node-ranks")
+        state = materialize(spark, nodes.join(shuffled(moved), "node", "left").select("node", "leads_on", rank.alias("rank")), "node-ranks")
     return state.select("node", "rank")

@@ -11,8 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse import jobs
+from roadpulse.operators import graph
 from roadpulse.operators.graph import detours, least_costs, rank_nodes
 from roadpulse.plans import network
+from roadpulse.workspace import materialize
 from tests.compare import duckdb_result
 
 LINKS = "link_id long, from_node long, to_node long, length_m double, speed_limit int, frc string, point string"
@@ -146,3 +148,22 @@ def test_network_analysis_covers_all_junctions(spark, sf001):
         assert r.network <= r.junction and r.links_in + r.links_out > 0
         sizes[r.network] = sizes.get(r.network, 0) + 1
     assert len(sizes) > 1 and max(sizes.values()) > len(found) / 2
+
+
+def _broadcasts(monkeypatch, work) -> int:
+    """How many of the tables that ``work`` writes are joined by a broadcast."""
+    plans = []
+
+    def noted(spark, df, name):
+        written = materialize(spark, df, name)
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return written
+
+    monkeypatch.setattr(graph, "materialize", noted)
+    plans.append(work()._jdf.queryExecution().executedPlan().toString())
+    return sum("Broadcast" in plan for plan in plans)
+
+
+def test_ranks_pass_no_table_through_the_driver(spark, monkeypatch):
+    links = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 2.0)], "a long, b long, weight double")
+    assert _broadcasts(monkeypatch, lambda: rank_nodes(links, rounds=2)) == 0
