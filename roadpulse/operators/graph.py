@@ -59,8 +59,8 @@ def in_blocks(links: DataFrame, size: int = BLOCK_NODES) -> DataFrame:
     over the blocks of its neighbours.
     """
     ends = links.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("n"))
-    known = links.join(ends.select(F.col("node").alias("a"), F.col("n").alias("n_a")), "a")
-    known = known.join(ends.select(F.col("node").alias("b"), F.col("n").alias("n_b")), "b")
+    known = links.join(shuffled(ends.select(F.col("node").alias("a"), F.col("n").alias("n_a"))), "a")
+    known = known.join(shuffled(ends.select(F.col("node").alias("b"), F.col("n").alias("n_b"))), "b")
     end = F.when(F.col("n_a") < F.col("n_b"), F.col("a")).otherwise(F.col("b"))
     return known.select(*links.columns, F.floor(end / size).cast("long").alias("block"))
 
@@ -101,8 +101,8 @@ def least_costs(links: DataFrame, start: int, costs: list[str], size: int = BLOC
     schema = "node long, " + ", ".join(f"{c} double" for c in costs)
     state = spark.createDataFrame([(start, *[0.0] * len(costs))], schema).withColumn("improved", F.lit(True))
     while True:
-        seeds = state.where("improved").join(places, "node").select("block", "node", *costs)
-        active = links.join(seeds.select("block").distinct(), "block", "left_semi")
+        seeds = state.where("improved").join(shuffled(places), "node").select("block", "node", *costs)
+        active = links.join(shuffled(seeds.select("block").distinct()), "block", "left_semi")
         pairs = active.groupBy("block").cogroup(seeds.groupBy("block"))
         found = pairs.applyInArrow(lambda links, reached: _relax(links, reached, costs), schema)
         both = state.select("node", *costs, F.lit(True).alias("old")).union(found.select("*", F.lit(False)))
@@ -136,7 +136,7 @@ def detours(links: DataFrame, start: int) -> DataFrame:
     best = least_costs(links, start, ["cost"]).withColumnRenamed("cost", "best")
 
     def at(end: str, table: DataFrame, value: str) -> DataFrame:
-        return table.select(F.col("node").alias(end), F.col(value).alias(f"{value}_{end}"))
+        return shuffled(table.select(F.col("node").alias(end), F.col(value).alias(f"{value}_{end}")))
 
     on_best = links.join(at("a", best, "best"), "a").join(at("b", best, "best"), "b")
     on_best = materialize(spark, on_best.where(F.col("best_a") + F.col("cost") == F.col("best_b")), "best-links")
@@ -152,22 +152,22 @@ def detours(links: DataFrame, start: int) -> DataFrame:
     up = tree.where(F.col("last.a") != start).select("node", F.col("last.a").alias("up"))
     while not up.isEmpty():
         before = used.select(F.col("node").alias("up"), "owner")
-        used = materialize(spark, used.union(up.join(before, "up").select("node", "owner")).distinct(), "used-owners")
+        used = materialize(spark, used.union(up.join(shuffled(before), "up").select("node", "owner")).distinct(), "used-owners")
         further = up.select(F.col("node").alias("up"), F.col("up").alias("further"))
-        up = materialize(spark, up.join(further, "up").select("node", F.col("further").alias("up")), "ways-up")
+        up = materialize(spark, up.join(shuffled(further), "up").select("node", F.col("further").alias("up")), "ways-up")
 
     # Neighbouring numbers for neighbouring nodes, apart for each owner.
     hurt = used.repartitionByRange("owner", "node").sortWithinPartitions("owner", "node")
     hurt = materialize(spark, hurt.withColumn("id", F.monotonically_increasing_id()), "hurt-nodes")
     lost = hurt.select(F.col("owner").alias("lost"), F.col("node").alias("b"), "id")
-    into = links.join(lost, "b").where(~F.col("owner").eqNullSafe(F.col("lost"))).join(at("a", best, "best"), "a")
+    into = links.join(shuffled(lost), "b").where(~F.col("owner").eqNullSafe(F.col("lost"))).join(at("a", best, "best"), "a")
     also = hurt.select(F.col("owner").alias("lost"), F.col("node").alias("a"), F.col("id").alias("from"))
-    into = into.join(also, ["lost", "a"], "left")
+    into = into.join(shuffled(also), ["lost", "a"], "left")
     outside = -1  # stands for all nodes that keep their costs
     cost = F.col("cost") + F.when(F.col("from").isNull(), F.col("best_a")).otherwise(0.0)
     ways = into.select(F.coalesce("from", F.lit(outside)).alias("a"), F.col("id").alias("b"), cost.alias("after"))
     after = least_costs(ways, outside, ["after"]).withColumnRenamed("node", "id")
-    return hurt.join(best, "node").join(after, "id", "left").select("owner", "node", F.col("best").alias("before"), "after")
+    return hurt.join(shuffled(best), "node").join(shuffled(after), "id", "left").select("owner", "node", F.col("best").alias("before"), "after")
 
 
 def rank_nodes(links: DataFrame, rounds: int = 20, damping: float = 0.85) -> DataFrame:

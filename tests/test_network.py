@@ -167,3 +167,9 @@ def _broadcasts(monkeypatch, work) -> int:
 def test_ranks_pass_no_table_through_the_driver(spark, monkeypatch):
     links = spark.createDataFrame([(1, 2, 1.0), (2, 3, 1.0), (3, 1, 2.0)], "a long, b long, weight double")
     assert _broadcasts(monkeypatch, lambda: rank_nodes(links, rounds=2)) == 0
+
+
+def test_detours_pass_no_table_through_the_driver(spark, monkeypatch):
+    links = [(1, 2, 1.0, "p"), (2, 3, 1.0, None), (1, 3, 5.0, None)]
+    links = spark.createDataFrame(links, "a long, b long, cost double, owner string")
+    assert _broadcasts(monkeypatch, lambda: detours(links, 1)) == 0
