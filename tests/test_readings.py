@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import readings as R
 from roadpulse.operators import cleaning
-from roadpulse.schemas import ENVELOPE_SCHEMA
+from roadpulse.schemas import ENVELOPE_SCHEMA, READING_FIELDS
 
 BASE = {
     "point": "P1",
@@ -184,3 +184,18 @@ def test_quoted_nan_and_a_point_of_that_name_are_read(spark):
     row = spark.createDataFrame([(text,)], "t string").select(R.parse_reading("t").alias("r")).first().r
     assert (row.point, row.frc, row.freeFlowSpeed, row.confidence) == ("NaN", "Infinity", None, 0.5)
     assert row.currentSpeed != row.currentSpeed
+
+
+def test_records_are_read_like_single_messages_and_in_compiled_steps(spark):
+    # Made-up messages, some of them broken on purpose.
+    texts = [json.dumps(BASE), '{"point":7,"confidence":"NaN"}', '{"point":"A"} x', "[]", "", '{"frc":"F","currentSpeed":"fast"}', None]
+    records = spark.createDataFrame(
+        [(None, None if t is None else t.encode(), "t", 0, i, dt.datetime(2026, 1, 1), 0) for i, t in enumerate(texts)], ENVELOPE_SCHEMA
+    )
+    raw = cleaning.raw_readings(records)
+    read = raw.select("offset", *READING_FIELDS)
+    single = records.select("offset", F.inline(F.array(R.parse_reading(records["value"].cast("string")))))
+    assert read.exceptAll(single).isEmpty() and read.count() == single.count() == len(texts)
+    plan = cleaning.feature_readings(records)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan  # functions on arrays are interpreted
+    assert not [line for line in plan.splitlines() if "Filter" in line and "_mark" in line]
