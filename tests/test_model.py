@@ -53,6 +53,20 @@ def test_saved_model_scores_like_the_fitted_one_in_batch_and_stream(spark, sf001
     assert normalize(spark.read.parquet(f"{scratch}/scored").toPandas()) == normalize(after.toPandas())
 
 
+def test_a_table_is_scored_once_for_each_combination_of_inputs(spark, sf001):
+    rows = _complete(spark, sf001)
+    rows = rows.union(rows.limit(50))  # copies are kept
+    model = delay.train(rows, max_iter=3)
+    rows = rows.union(rows.limit(1).withColumn("frc", F.lit("NOT A CLASS")))
+    scored = delay.predict_table(model, rows)
+    assert scored.columns == [*rows.columns, "prediction"]
+    assert normalize(scored.toPandas()) == normalize(delay.predict(model, rows).toPandas())
+    plan = scored._jdf.queryExecution().optimizedPlan().toString()
+    lines = plan.splitlines()
+    trees = next(i for i, line in enumerate(lines) if "AS prediction" in line)
+    assert any("Aggregate" in line for line in lines[trees + 1 :])
+
+
 def test_unseen_road_class_shares_one_index(spark, sf001):
     rows = _complete(spark, sf001)
     model = delay.train(rows, max_iter=2)
